@@ -140,6 +140,23 @@ JOIN products p ON p.product_id = l.product_id JOIN categories c ON c.category_i
 WHERE coalesce(lower(trim(o.status)) = 'cancelled', false) = false
 """
 
+_FACT_LINES = """
+FROM (SELECT DISTINCT * FROM order_items) l
+JOIN shop_orders o ON o.order_id = l.order_id JOIN customers cu ON cu.customer_id = o.customer_id
+JOIN products p ON p.product_id = l.product_id JOIN categories c ON c.category_id = p.category_id
+WHERE coalesce(lower(trim(o.status)) = 'cancelled', false) = false
+"""
+
+#: The date dimension of a full load, as SQL over the shop tables.
+DIM_DATE_SQL = """
+SELECT DISTINCT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date, year(d) AS year,
+       quarter(d) AS quarter, month(d) AS month, strftime(d, '%B') AS month_name, day(d) AS day,
+       strftime(d, '%A') AS day_of_week, isodow(d) >= 6 AS is_weekend
+FROM (SELECT CAST(o.ordered_at AS DATE) AS d """ + _FACT_LINES + ")"
+
+#: The category dimension split out of a full load, as SQL over the shop tables.
+DIM_CATEGORY_SQL = "SELECT DISTINCT c.category_id AS category_key, c.name AS category_name " + _FACT_LINES
+
 # ---------------------------------------------------------------------- load
 
 
@@ -278,10 +295,21 @@ def load_increment(shop: ShopTables, wh: StarWarehouse, mark: int | None = None,
 
     if stats["sales"] == 0:
         report.outcome = "all cancelled"
-        _write_mark(wh, after, stamp)
-        done("mark")
-        return report
+    else:
+        load_batch(wh, batch, stamp, report, done)
+    _write_mark(wh, after, stamp)
+    done("mark")
+    return report
 
+
+def load_batch(wh: StarWarehouse, batch: DataFrame, stamp: Column, report: LoadReport | None = None,
+               done=None) -> LoadReport:
+    """Write one staged extract into the warehouse: dim_date (insert if
+    absent), dim_customer and dim_product (type 1), then fact_sales (upsert on
+    ``order_item_id``). Replaying the same batch changes nothing. The mark is
+    the caller's business (a streaming load has none)."""
+    report = report or LoadReport("loaded", 0, 0)
+    done = done or (lambda step: report.writes.append(step))
     existing_dates = wh.table("dim_date").select("date_key")
     new_dates = wh.stage(dim_date_rows(batch).join(existing_dates, "date_key", "left_anti"), "dim_date")
     report.dates = new_dates.count()
@@ -296,8 +324,6 @@ def load_increment(shop: ShopTables, wh: StarWarehouse, mark: int | None = None,
     done("dim_product")
     report.facts = _merge_facts(wh, fact_rows(batch))
     done("fact_sales")
-    _write_mark(wh, after, stamp)
-    done("mark")
     return report
 
 
