@@ -115,13 +115,16 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], update: Seq
     return joined.select(cols)
 
 
-def assign_surrogate_keys(rows: DataFrame, out: str, order: Sequence[str], start: Column | int = 0) -> DataFrame:
+def assign_surrogate_keys(rows: DataFrame, out: str, order: Sequence[str], start: Column | int = 0,
+                          id_range: tuple[int, int] | None = None) -> DataFrame:
     """Give new rows unique, increasing ids ``start + 1``, ``start + 2``, ...
     in ``order`` (which must be unique per row).
 
     Numbering is bucketed by ranges of the first order column and shifted by
-    the bucket sizes, so it never gathers the rows into one partition.
+    the bucket sizes, so it never gathers the rows into one partition. With
+    ``id_range`` (its known lowest and highest value) the ranges are equal
+    slices of that span and need no sampling pass.
     """
-    numbered = number_rows(rows, list(order), out="_pos")
+    numbered = number_rows(rows, list(order), out="_pos", value_range=id_range)
     start = start if isinstance(start, Column) else F.lit(start)
     return numbered.withColumn(out, (start + F.col("_pos")).cast("long")).drop("_pos")

@@ -73,16 +73,25 @@ def rank_by(df: DataFrame, value: str, out: str = "rank", by: Sequence[str] = ()
 
 
 def number_rows(df: DataFrame, order: Sequence[str], out: str = "position",
-                bucket_on: str | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                bucket_on: str | None = None, buckets: int = DEFAULT_BUCKETS,
+                value_range: tuple[int, int] | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order`` (ascending).
 
     ``order`` must be unique per row. Rows are split into buckets by ranges of
     ``bucket_on`` (default the first order column), numbered within each
-    bucket, and shifted by the size of the earlier buckets.
+    bucket, and shifted by the size of the earlier buckets. Bucket bounds are
+    quantiles of the column, or, for an integer column whose ``value_range``
+    is known, equal slices of that range.
     """
     order = list(order)
     lead = bucket_on or order[0]
-    df = df.withColumn("_b", _value_buckets(df.select(lead), lead, buckets, descending=False))
+    if value_range is not None:
+        low, high = value_range
+        width = max(1, -(-(high - low + 1) // buckets))
+        bucket = F.floor((F.col(lead) - F.lit(low)) / F.lit(width)).cast("int")
+    else:
+        bucket = _value_buckets(df.select(lead), lead, buckets, descending=False)
+    df = df.withColumn("_b", bucket)
     sizes = df.groupBy("_b").agg(F.count(F.lit(1)).alias("_bn"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     # one row per bucket: a bounded table, safe to rank in one partition

@@ -46,25 +46,46 @@ Data = "str | ShopTables"
 # ----------------------------------------------------------------- transform
 
 
-def extract(shop: ShopTables, above: int | None = None) -> DataFrame:
-    """The load's extract: one row per line (exact repeats once) with id above
-    ``above`` whose order, customer, product and category exist; 16 columns.
-
-    Orders are joined to customers and products to categories first (both far
-    smaller than the lines), then the lines, de-duplicated and partitioned by
-    order id, meet orders on that same partitioning. The id filter reaches the
-    Parquet scan.
+def extract_lines(shop: ShopTables, above: int | None = None) -> DataFrame:
+    """The load's batch, narrow: one row per line (exact repeats once) with id
+    above ``above`` whose order, customer, product and category exist, with
+    the line's columns, its order's time, status and customer.
+
+    Orders are semi-joined to customers and products to categories first
+    (both far smaller than the lines); the lines, de-duplicated and
+    partitioned by order id, meet orders on that same partitioning. The id
+    filter reaches the Parquet scan. Customer and product attributes are not
+    repeated on every line; the dimensions fetch them once per key.
     """
     items = shop.items
     if above is not None:
         items = items.filter(F.col("order_item_id") > F.lit(above))
     lines = shop.with_table("order_items", items)
-    orders = shop.orders.join(
-        shop.customers.select("customer_id", "first_name", "last_name", "email", "country"), "customer_id")
-    products = (shop.products.select("product_id", "category_id", "sku", F.col("name").alias("product_name"),
-                                     F.col("unit_price").alias("current_price"))
-                .join(shop.categories.select("category_id", F.col("name").alias("category_name")), "category_id"))
-    return (distinct_lines(lines).join(orders, "order_id").join(products, "product_id")
+    orders = (shop.orders.join(shop.customers.select("customer_id"), "customer_id", "left_semi")
+              .select("order_id", "ordered_at", "status", "customer_id"))
+    products = (shop.products.select("product_id", "category_id")
+                .join(shop.categories.select("category_id"), "category_id", "left_semi").select("product_id"))
+    return (distinct_lines(lines).join(orders, "order_id").join(products, "product_id", "left_semi")
+            .select("order_item_id", "order_id", "quantity", "unit_price", "ordered_at", "status",
+                    "customer_id", "product_id"))
+
+
+def customer_attributes(shop: ShopTables) -> DataFrame:
+    return shop.customers.select("customer_id", "first_name", "last_name", "email", "country")
+
+
+def product_attributes(shop: ShopTables) -> DataFrame:
+    return (shop.products.select("product_id", "category_id", "sku", F.col("name").alias("product_name"),
+                                 F.col("unit_price").alias("current_price"))
+            .join(shop.categories.select("category_id", F.col("name").alias("category_name")), "category_id")
+            .drop("category_id"))
+
+
+def extract(shop: ShopTables, above: int | None = None) -> DataFrame:
+    """The load's full extract: the narrow batch with the customer's and the
+    product's attributes; 16 columns."""
+    return (extract_lines(shop, above).join(customer_attributes(shop), "customer_id")
+            .join(product_attributes(shop), "product_id")
             .select("order_item_id", "order_id", "quantity", "unit_price", "ordered_at", "status", "customer_id",
                     "first_name", "last_name", "email", "country", "product_id", "sku", "product_name",
                     "current_price", "category_name"))
@@ -89,22 +110,22 @@ def dim_date_rows(batch: DataFrame) -> DataFrame:
                        X.day_name(d).alias("day_of_week"), X.is_weekend(d).alias("is_weekend"))
 
 
-def dim_customer_rows(batch: DataFrame) -> DataFrame:
-    """One row per customer with a sale in the batch, attributes as stored
-    (a distinct over the customer columns; the busiest customer collapses
-    map-side)."""
-    return (batch.filter(X.is_sale("status"))
-            .select(F.col("customer_id").alias("customer_key"), "first_name", "last_name", "email", "country")
-            .distinct())
+def dim_customer_rows(batch: DataFrame, shop: ShopTables) -> DataFrame:
+    """One row per customer with a sale in the batch, attributes as stored.
+    The batch's buyers are reduced to distinct ids first (the busiest
+    customer collapses map-side), then meet the customers table once."""
+    buyers = batch.filter(X.is_sale("status")).select("customer_id").distinct()
+    return (customer_attributes(shop).join(buyers, "customer_id", "left_semi")
+            .withColumnRenamed("customer_id", "customer_key"))
 
 
-def dim_product_rows(batch: DataFrame) -> DataFrame:
+def dim_product_rows(batch: DataFrame, shop: ShopTables) -> DataFrame:
     """One row per product with a sale in the batch, with category name and
     the product's current (list) price."""
-    return (batch.filter(X.is_sale("status"))
+    sold = batch.filter(X.is_sale("status")).select("product_id").distinct()
+    return (product_attributes(shop).join(sold, "product_id", "left_semi")
             .select(F.col("product_id").alias("product_key"), "sku", F.col("product_name").alias("name"),
-                    "category_name", "current_price")
-            .distinct())
+                    "category_name", "current_price"))
 
 
 def monthly_category_revenue(facts: DataFrame, dim_date: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -198,8 +219,15 @@ class StarWarehouse:
         """Start the job-state table from an existing one (e.g. the source's)."""
         self.store.replace("etl_control", control.select(*S.ETL_CONTROL.columns))
 
-    def mark(self, job: str = SALES_JOB) -> int:
-        row = (self.table("etl_control").filter(F.col("job_name") == job)
+    def control(self, seed: DataFrame | None = None) -> DataFrame:
+        """The job-state table; before the first run, ``seed`` (e.g. the source's) or empty."""
+        if self.has_control() or seed is None:
+            return self.table("etl_control")
+        return seed.select(*S.ETL_CONTROL.columns)
+
+    def mark(self, job: str = SALES_JOB, seed: DataFrame | None = None) -> int:
+        """The job's mark, 0 when the job has none."""
+        row = (self.control(seed).filter(F.col("job_name") == job)
                .agg(F.max("last_watermark").alias("m")).first())
         return int(row["m"]) if row and row["m"] is not None else 0
 
@@ -212,12 +240,18 @@ class StarWarehouse:
 
 
 def _merge_dimension(wh: StarWarehouse, name: str, rows: DataFrame, key: str,
-                     attrs: list[str], now: Column) -> int:
+                     attrs: list[str], now: Column) -> int | None:
     """Type 1 upsert of dimension rows; restamp ``loaded_at`` only on real change.
 
     Only new keys: append them. Any changed key: publish the merged table as a
-    new generation. Nothing new or changed: write nothing.
+    new generation. Nothing new or changed: write nothing. Returns the number
+    of rows inserted or changed (None on a first load, where all are new).
     """
+    columns = [f.name for f in wh.TABLES[name].fields]
+    if not wh.store.exists(name):
+        # first load: every row is new, nothing to compare against
+        wh.store.replace(name, rows.withColumn("loaded_at", now).select(*columns))
+        return None
     current = wh.table(name)
     delta = wh.stage(classify_upsert(current, rows, [key], attrs).filter(F.col("_action") != "same"), name)
     counts = {r["_action"]: r["n"] for r in delta.groupBy("_action").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -230,10 +264,18 @@ def _merge_dimension(wh: StarWarehouse, name: str, rows: DataFrame, key: str,
     return sum(counts.values())
 
 
-def _merge_facts(wh: StarWarehouse, facts: DataFrame) -> int:
+def _merge_facts(wh: StarWarehouse, facts: DataFrame, id_range: tuple[int, int] | None = None) -> int | None:
     """Upsert facts on ``order_item_id``: quantity, price and revenue change;
     sale_key, order and dimension keys stay. New facts get sale keys above the
-    current maximum, in line id order."""
+    current maximum, in line id order. ``id_range`` (lowest and highest line
+    id of the batch) lets the numbering split ids into ranges without a
+    sampling pass. Returns the number of facts inserted or changed (None on a
+    first load, where all are new)."""
+    if not wh.store.exists("fact_sales"):
+        # first load: every fact is new; keys 1, 2, ... in line id order
+        keyed = assign_surrogate_keys(facts, "sale_key", ["order_item_id"], start=0, id_range=id_range)
+        wh.store.replace("fact_sales", keyed.select(*S.FACT_SALES.fieldNames()))
+        return None
     current = wh.table("fact_sales")
     measures = ["quantity", "unit_price", "revenue"]
     delta = wh.stage(classify_upsert(current, facts, ["order_item_id"], measures)
@@ -243,7 +285,7 @@ def _merge_facts(wh: StarWarehouse, facts: DataFrame) -> int:
         return 0
     top = current.agg(F.coalesce(F.max("sale_key"), F.lit(0)).alias("m")).first()["m"]
     new = assign_surrogate_keys(delta.filter(F.col("_action") == "insert").drop("_action"), "sale_key",
-                                ["order_item_id"], start=int(top))
+                                ["order_item_id"], start=int(top), id_range=id_range)
     new = new.select(*S.FACT_SALES.fieldNames())
     if counts.get("update"):
         updated = upsert(current, delta.filter(F.col("_action") == "update").drop("_action"),
@@ -254,10 +296,12 @@ def _merge_facts(wh: StarWarehouse, facts: DataFrame) -> int:
     return sum(counts.values())
 
 
-def _write_mark(wh: StarWarehouse, mark: int, now: Column, job: str = SALES_JOB) -> None:
-    control = wh.table("etl_control")
+def _write_mark(wh: StarWarehouse, mark: int, now: Column, seed: DataFrame | None = None,
+                job: str = SALES_JOB) -> None:
+    """Upsert the job's mark into the job-state table (seeded on the first run);
+    ``updated_at`` changes only when the mark does."""
     row = wh.spark.createDataFrame([(job, int(mark))], "job_name string, last_watermark bigint")
-    merged = upsert(control, row, ["job_name"], ["last_watermark"], stamp="updated_at", now=now)
+    merged = upsert(wh.control(seed), row, ["job_name"], ["last_watermark"], stamp="updated_at", now=now)
     wh.store.replace("etl_control", merged)
 
 
@@ -272,17 +316,14 @@ def load_increment(shop: ShopTables, wh: StarWarehouse, mark: int | None = None,
     drill restarts). Returns what happened; three outcomes: nothing new, all
     cancelled (only the mark moves), loaded.
     """
-    if not wh.has_control():
-        wh.seed_control(shop.etl_control)
-    before = wh.mark() if mark is None else mark
+    before = wh.mark(seed=shop.etl_control) if mark is None else mark
     stamp = F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    batch = extract(shop, None if full else before)
+    batch = extract_lines(shop, None if full else before)
     if batch_limit is not None:
         cut = batch.select("order_item_id").orderBy("order_item_id").limit(batch_limit).agg(F.max("order_item_id"))
         batch = batch.filter(F.col("order_item_id") <= cut.scalar())
     batch = wh.stage(batch, "extract")
-    stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("order_item_id").alias("top"),
-                      F.count(F.when(X.is_sale("status"), 1)).alias("sales")).first()
+    stats = batch_stats(batch)
     if stats["n"] == 0:
         return LoadReport("nothing new", before, before)
     after = int(stats["top"]) if full else max(before, int(stats["top"]))
@@ -296,33 +337,65 @@ def load_increment(shop: ShopTables, wh: StarWarehouse, mark: int | None = None,
     if stats["sales"] == 0:
         report.outcome = "all cancelled"
     else:
-        load_batch(wh, batch, stamp, report, done)
-    _write_mark(wh, after, stamp)
+        load_batch(wh, shop, batch, stamp, report, done, stats)
+    _write_mark(wh, after, stamp, seed=shop.etl_control)
     done("mark")
     return report
 
 
-def load_batch(wh: StarWarehouse, batch: DataFrame, stamp: Column, report: LoadReport | None = None,
-               done=None) -> LoadReport:
+def batch_stats(batch: DataFrame):
+    """One pass over a staged batch: lines, sales and the line id range."""
+    return batch.agg(
+        F.count(F.lit(1)).alias("n"), F.min("order_item_id").alias("low"), F.max("order_item_id").alias("top"),
+        F.count(F.when(X.is_sale("status"), 1)).alias("sales")).first()
+
+
+def _dimension_sizes(wh: StarWarehouse) -> dict[str, int]:
+    """Row counts of the three dimensions, in one job."""
+    parts = [wh.table(name).select(F.lit(name).alias("t")) for name in ("dim_date", "dim_customer", "dim_product")]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return {r["t"]: r["n"] for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def load_batch(wh: StarWarehouse, shop: ShopTables, batch: DataFrame, stamp: Column,
+               report: LoadReport | None = None, done=None, stats=None) -> LoadReport:
     """Write one staged extract into the warehouse: dim_date (insert if
     absent), dim_customer and dim_product (type 1), then fact_sales (upsert on
     ``order_item_id``). Replaying the same batch changes nothing. The mark is
     the caller's business (a streaming load has none)."""
-    report = report or LoadReport("loaded", 0, 0)
+    stats = stats or batch_stats(batch)
+    report = report or LoadReport("loaded", 0, 0, extracted=int(stats["n"]))
     done = done or (lambda step: report.writes.append(step))
-    existing_dates = wh.table("dim_date").select("date_key")
-    new_dates = wh.stage(dim_date_rows(batch).join(existing_dates, "date_key", "left_anti"), "dim_date")
-    report.dates = new_dates.count()
-    if report.dates:
-        wh.store.append("dim_date", new_dates)
+    first = {}
+    if wh.store.exists("dim_date"):
+        existing_dates = wh.table("dim_date").select("date_key")
+        new_dates = wh.stage(dim_date_rows(batch).join(existing_dates, "date_key", "left_anti"), "dim_date")
+        report.dates = new_dates.count()
+        if report.dates:
+            wh.store.append("dim_date", new_dates)
+    else:
+        wh.store.replace("dim_date", dim_date_rows(batch))
+        first["dim_date"] = True
     done("dim_date")
-    report.customers = _merge_dimension(wh, "dim_customer", dim_customer_rows(batch), "customer_key",
-                                        ["first_name", "last_name", "email", "country"], stamp)
+    changed = _merge_dimension(wh, "dim_customer", dim_customer_rows(batch, shop), "customer_key",
+                               ["first_name", "last_name", "email", "country"], stamp)
+    report.customers = changed or 0
+    first["dim_customer"] = changed is None
     done("dim_customer")
-    report.products = _merge_dimension(wh, "dim_product", dim_product_rows(batch), "product_key",
-                                       ["sku", "name", "category_name", "current_price"], stamp)
+    changed = _merge_dimension(wh, "dim_product", dim_product_rows(batch, shop), "product_key",
+                               ["sku", "name", "category_name", "current_price"], stamp)
+    report.products = changed or 0
+    first["dim_product"] = changed is None
     done("dim_product")
-    report.facts = _merge_facts(wh, fact_rows(batch))
+    id_range = (int(stats["low"]), int(stats["top"])) if stats["n"] else None
+    changed = _merge_facts(wh, fact_rows(batch), id_range)
+    report.facts = int(stats["sales"]) if changed is None else changed
+    if any(first.values()):
+        # a first load wrote whole dimensions: report their sizes
+        sizes = _dimension_sizes(wh)
+        report.dates = sizes.get("dim_date", 0) if first.get("dim_date") else report.dates
+        report.customers = sizes.get("dim_customer", 0) if first["dim_customer"] else report.customers
+        report.products = sizes.get("dim_product", 0) if first["dim_product"] else report.products
     done("fact_sales")
     return report
 
@@ -427,13 +500,21 @@ def star_monthly_category_revenue(spark: SparkSession, data: Data, warehouse: st
         wh = StarWarehouse(spark, warehouse)
         return monthly_category_revenue(wh.table("fact_sales"), wh.table("dim_date"), wh.table("dim_product"))
     shop = shop_tables(spark, data)
-    sales = extract(shop).filter(X.is_sale("status"))
-    d = X.date_of("ordered_at")
-    return (sales.groupBy(F.year(d).alias("year"), F.month(d).alias("month"), X.month_name(d).alias("month_name"),
-                          "category_name")
-            .agg(F.sum(X.stored_revenue()).alias("revenue"))
-            .orderBy("year", "month", F.desc_nulls_last("revenue"), "category_name")
-            .select("year", "month_name", "category_name", "revenue"))
+    # sale orders of existing customers, reduced to an integer month yyyyMM
+    orders = (shop.orders.filter(X.is_sale("status"))
+              .join(shop.customers.select("customer_id"), "customer_id", "left_semi")
+              .select("order_id", (F.year("ordered_at") * 100 + F.month("ordered_at")).alias("ym")))
+    # per line only integer keys and exact revenue; partial sums per (product, month)
+    per_product = (distinct_lines(shop).join(orders, "order_id")
+                   .groupBy("product_id", "ym").agg(F.sum(X.stored_revenue()).alias("revenue")))
+    categories = (shop.products.select("product_id", "category_id")
+                  .join(shop.categories.select("category_id", F.col("name").alias("category_name")), "category_id"))
+    monthly = (per_product.join(categories, "product_id").groupBy("ym", "category_name")
+               .agg(F.sum("revenue").cast("decimal(22,2)").alias("revenue")))
+    first_day = F.make_date((F.col("ym") / 100).cast("int"), (F.col("ym") % 100).cast("int"), F.lit(1))
+    return (monthly.orderBy("ym", F.desc_nulls_last("revenue"), "category_name")
+            .select((F.col("ym") / 100).cast("int").alias("year"), X.month_name(first_day).alias("month_name"),
+                    "category_name", "revenue"))
 
 
 def etl_dim_category(spark: SparkSession, data: Data, warehouse: str | None = None) -> DataFrame:

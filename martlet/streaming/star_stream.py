@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.plans.warehouse import StarWarehouse, extract, load_batch
+from martlet.plans.warehouse import StarWarehouse, extract_lines, load_batch
 from martlet.session import new_work_dir
 from martlet.sources.tables import ShopTables, shop_tables
 from martlet.streaming.common import read_stream, run_available
@@ -24,11 +24,11 @@ def follow_order_lines(spark: SparkSession, shop: ShopTables, wh: StarWarehouse,
                        files_per_trigger: int | None = None) -> None:
     """Load every available order-line file into the warehouse."""
     def batch(df: DataFrame, epoch: int) -> None:
-        staged = wh.stage(extract(shop.with_table("order_items", df)), f"stream-{epoch}")
+        staged = wh.stage(extract_lines(shop.with_table("order_items", df)), f"stream-{epoch}")
         if staged.isEmpty():
             return
         stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-        load_batch(wh, staged, stamp)
+        load_batch(wh, shop, staged, stamp)
 
     run_available(read_stream(spark, shop.folder, "order_items", files_per_trigger), checkpoint, batch)
 
