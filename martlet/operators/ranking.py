@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.operators.joins import join_null_safe
+from martlet.session import shared_root
 
 DEFAULT_BUCKETS = 64
 
@@ -52,6 +53,10 @@ def rank_by(df: DataFrame, value: str, out: str = "rank", by: Sequence[str] = ()
     not. Rows with a null value get a null rank.
     """
     by = list(by)
+    # the input is read several times below (bounds, counts, the final join):
+    # materialise it once in the shared checkpoint folder
+    shared_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     counted = (df.filter(F.col(value).isNotNull())
                .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n")))
     bucket = _value_buckets(counted, value, buckets, descending)
