@@ -412,12 +412,22 @@ FROM (SELECT DISTINCT * FROM order_items) l JOIN products p
 """
 
 
-def customers_with_cancelled_orders(spark: SparkSession, data: Data) -> DataFrame:
-    """Customers with at least one cancelled order, each once (semi-join)."""
+def customers_with_cancelled_orders(spark: SparkSession, data: Data, form: str = "semi") -> DataFrame:
+    """Customers with at least one cancelled order, each once.
+
+    ``form`` 'semi' is the IN-subquery form, a left semi-join; 'cte' names the
+    distinct cancelled buyers as an intermediate and joins it on the shared
+    column (JOIN ... USING). Both return the same rows; Spark plans the IN
+    form as the semi-join too.
+    """
     shop = shop_tables(spark, data)
     cancelled = shop.orders.filter(X.is_cancelled("status")).select("customer_id")
-    return (shop.customers.join(cancelled, "customer_id", "left_semi")
-            .select("customer_id", "first_name", "last_name"))
+    if form == "cte":
+        buyers = cancelled.distinct()
+        joined = shop.customers.join(buyers, "customer_id")
+    else:
+        joined = shop.customers.join(cancelled, "customer_id", "left_semi")
+    return joined.select("customer_id", "first_name", "last_name")
 
 
 CUSTOMERS_WITH_CANCELLED_ORDERS_SQL = """
