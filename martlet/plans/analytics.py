@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions import expressions as X
 from martlet.operators.dedupe import first_by_key
+from martlet.operators.joins import padded_outer_join
 from martlet.plans.lines import distinct_lines, lines_with_orders, sale_lines
 from martlet.sources.tables import ShopTables, shop_tables
 
@@ -247,7 +248,7 @@ def orders_without_lines(spark: SparkSession, data: Data) -> DataFrame:
     """Orders that have no line at all (an anti-join; the outer-join-and-null
     idiom would keep the whole line table in the join output)."""
     shop = shop_tables(spark, data)
-    return shop.orders.join(shop.items.select("order_id"), "order_id", "left_anti")
+    return shop.orders.join(shop.items.select("order_id").distinct(), "order_id", "left_anti")
 
 
 ORDERS_WITHOUT_LINES_SQL = """
@@ -304,10 +305,13 @@ FROM shop_orders o JOIN customers c ON c.customer_id = o.customer_id
 
 
 def customers_with_their_orders(spark: SparkSession, data: Data) -> DataFrame:
-    """Every customer with each of their orders; customers without orders padded (left join)."""
+    """Every customer with each of their orders; customers without orders padded
+    (a left outer join, built so the busiest customers' orders can be split)."""
     shop = shop_tables(spark, data)
-    return (shop.customers.select("customer_id", "first_name", "last_name")
-            .join(shop.orders.select("customer_id", "order_id", "status", "ordered_at"), "customer_id", "left"))
+    out = padded_outer_join(shop.customers.select("customer_id", "first_name", "last_name"),
+                            shop.orders.select("customer_id", "order_id", "status", "ordered_at"),
+                            "customer_id", "customer_id")
+    return out.select("customer_id", "first_name", "last_name", "order_id", "status", "ordered_at")
 
 
 CUSTOMERS_WITH_THEIR_ORDERS_SQL = """
@@ -317,11 +321,13 @@ FROM customers c LEFT JOIN shop_orders o ON o.customer_id = c.customer_id
 
 
 def products_with_their_lines(spark: SparkSession, data: Data) -> DataFrame:
-    """Every product with each of its lines; never-sold products padded (right join)."""
+    """Every product with each of its lines; never-sold products padded (lines
+    right-joined to products, built so the best-selling product's lines can be
+    split across tasks)."""
     shop = shop_tables(spark, data)
     lines = distinct_lines(shop).select("product_id", "order_item_id", "order_id", "quantity")
-    return (lines.join(shop.products.select("product_id", "name"), "product_id", "right")
-            .select("product_id", "name", "order_item_id", "order_id", "quantity"))
+    out = padded_outer_join(shop.products.select("product_id", "name"), lines, "product_id", "product_id")
+    return out.select("product_id", "name", "order_item_id", "order_id", "quantity")
 
 
 PRODUCTS_WITH_THEIR_LINES_SQL = """
@@ -335,8 +341,8 @@ def customers_full_join_orders(spark: SparkSession, data: Data) -> DataFrame:
     shop = shop_tables(spark, data)
     customers = shop.customers.select("customer_id", "email")
     orders = shop.orders.select("order_id", F.col("customer_id").alias("order_customer_id"))
-    return (customers.join(orders, customers.customer_id == orders.order_customer_id, "full")
-            .select("customer_id", "email", "order_id", "order_customer_id"))
+    out = padded_outer_join(customers, orders, "customer_id", "order_customer_id", keep_unmatched_many=True)
+    return out.select("customer_id", "email", "order_id", "order_customer_id")
 
 
 CUSTOMERS_FULL_JOIN_ORDERS_SQL = """
@@ -351,7 +357,8 @@ def customers_without_orders(spark: SparkSession, data: Data, since: str | None
     orders = shop.orders
     if since is not None:
         orders = orders.filter(X.in_time_range("ordered_at", since, lo_inclusive=True))
-    return (shop.customers.join(orders.select("customer_id"), "customer_id", "left_anti")
+    # distinct buyer ids first: the busiest customer collapses before the shuffle
+    return (shop.customers.join(orders.select("customer_id").distinct(), "customer_id", "left_anti")
             .select("customer_id", "first_name", "last_name", "email"))
 
 
@@ -364,7 +371,8 @@ LEFT JOIN shop_orders o ON o.customer_id = c.customer_id WHERE o.order_id IS NUL
 def products_never_ordered(spark: SparkSession, data: Data) -> DataFrame:
     """Products on no order line; a cancelled order's line still counts as ordered."""
     shop = shop_tables(spark, data)
-    return (shop.products.join(shop.items.select("product_id"), "product_id", "left_anti")
+    # distinct sold ids first: the best-selling product collapses before the shuffle
+    return (shop.products.join(shop.items.select("product_id").distinct(), "product_id", "left_anti")
             .select("product_id", "sku", "name", "unit_price"))
 
 

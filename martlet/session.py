@@ -47,11 +47,15 @@ def shared_root(spark: SparkSession) -> str:
     Spark runs in local mode (tests, a laptop), a fresh folder is created and
     recorded in the session; on a cluster an absent setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
+        if sc.getCheckpointDir() is None:
+            # make DataFrame.checkpoint() write to the same shared folder
+            sc.setCheckpointDir(root)
         return root
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
