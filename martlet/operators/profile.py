@@ -3,7 +3,7 @@
 A profile helps choose clustering columns (many distinct values, few nulls)
 and spot dirty data. Each table is profiled in one aggregation; the exact form
 counts distinct values with ``count_distinct``, the approximate form with
-HyperLogLog++ sketches that merge across partitions without shuffling values.
+HyperLogLog sketches that merge across partitions without shuffling values.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def profile(df: DataFrame, table: str, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def profile(df: DataFrame, table: str, approximate: bool = False, lg_config_k: int = 14) -> DataFrame:
     """One row per column: table_name, column_name, row_count, null_count and
     distinct_count (or distinct_estimate when ``approximate``)."""
     cols = df.columns
@@ -20,7 +20,10 @@ def profile(df: DataFrame, table: str, approximate: bool = False, rsd: float = 0
     for i, c in enumerate(cols):
         aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
         if approximate:
-            aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}"))
+            # text form: exact and one-to-one for the ids, money, dates and
+            # times here; the sketch keeps exact coupons for small counts
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_config_k))
+                        .alias(f"_d{i}"))
         else:
             aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
     name = "distinct_estimate" if approximate else "distinct_count"

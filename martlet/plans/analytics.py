@@ -667,11 +667,17 @@ GROUP BY 1, 2
 """
 
 
-def approx_daily_distinct_buyers(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimated distinct buyers per sales day (HyperLogLog++ sketches merged per day)."""
+def approx_daily_distinct_buyers(spark: SparkSession, data: Data, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct buyers per sales day.
+
+    HyperLogLog sketches are built per partition and merged per day. The
+    sketch keeps exact hash coupons while a day has few buyers, so small days
+    are (almost) exact and large days stay within about 1%.
+    """
     shop = shop_tables(spark, data)
     return (sale_lines(shop).groupBy(X.date_of("ordered_at").alias("day"))
-            .agg(F.approx_count_distinct("customer_id", 0.01).cast("double").alias("buyers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double")
+                 .alias("buyers")))
 
 
 def order_status_summary(spark: SparkSession, data: Data) -> DataFrame:
