@@ -517,6 +517,48 @@ def star_monthly_category_revenue(spark: SparkSession, data: Data, warehouse: st
                     "category_name", "revenue"))
 
 
+def retract_cancelled(wh: StarWarehouse, orders: DataFrame) -> int:
+    """Remove facts whose order is now cancelled (or gone) according to
+    ``orders`` (the current orders table, e.g. after its change feed).
+
+    The incremental load only looks at new line ids, so an order cancelled
+    after its lines were loaded keeps its facts; this pass retracts them.
+    Returns the number of facts removed; writes only when there are any.
+    """
+    live = orders.filter(X.is_sale("status")).select("order_id")
+    facts = wh.table("fact_sales")
+    gone = facts.join(live, "order_id", "left_anti")
+    removed = gone.count()
+    if removed:
+        wh.store.replace("fact_sales", facts.join(live, "order_id", "left_semi"))
+    return removed
+
+
+def retract_cancelled_facts(spark: SparkSession, data: Data, warehouse: str | None = None) -> DataFrame:
+    """Full load, then apply the order change feed to the orders and retract
+    the facts of orders that are cancelled or deleted now; returns the facts."""
+    from martlet.plans.changes import apply_order_summary, order_event_summary
+
+    shop = shop_tables(spark, data)
+    wh = _fresh_warehouse(spark, warehouse)
+    load_increment(shop, wh, full=True)
+    current = apply_order_summary(shop.orders, order_event_summary(shop.order_events))
+    retract_cancelled(wh, wh.stage(current, "orders"))
+    return wh.table("fact_sales")
+
+
+RETRACT_CANCELLED_FACTS_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, order_id, lower(trim(op)) AS op, status FROM order_events),
+win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_id DESC) AS rn FROM ev)
+        WHERE rn = 1),
+cur AS (SELECT o.order_id, CASE WHEN w.order_id IS NOT NULL THEN w.status ELSE o.status END AS status,
+               w.op AS op
+        FROM shop_orders o LEFT JOIN win w ON w.order_id = o.order_id)
+SELECT f.* FROM (""" + FULL_LOAD_FACTS_SQL + """) f JOIN cur ON cur.order_id = f.order_id
+WHERE (cur.op IS NULL OR cur.op <> 'delete') AND coalesce(lower(trim(cur.status)) = 'cancelled', false) = false
+"""
+
+
 def etl_dim_category(spark: SparkSession, data: Data, warehouse: str | None = None) -> DataFrame:
     """Split categories into their own dimension: one row per category with a
     sale, upserted on ``category_key``; each fact gets its ``category_key``

@@ -89,3 +89,28 @@ def test_top_with_ties_keeps_everyone_at_the_cut(spark):
     assert sorted(r["customer_id"] for r in rows) == [1, 2]
     exact = W.top_customers_by_spend(spark, shop(spark), n=1).collect()
     assert [r["customer_id"] for r in exact] == [1]
+
+
+def test_order_cancelled_after_loading_keeps_its_facts_until_retracted(spark, tmp_path):
+    import datetime as dt
+    from martlet.plans import changes as C
+    wh = H.StarWarehouse(spark, str(tmp_path))
+    H.load_increment(shop(spark), wh)
+    # order 2 is cancelled after its line was loaded
+    events = [(1, 2, "update", "cancelled", None, dt.datetime(2024, 5, 1))]
+    later = shop(spark, order_events=events)
+    assert H.load_increment(later, wh).outcome == "nothing new"
+    assert 2 in {r["order_id"] for r in wh.table("fact_sales").collect()}
+    current = C.apply_order_summary(later.orders, C.order_event_summary(later.order_events))
+    assert H.retract_cancelled(wh, current) == 1
+    assert 2 not in {r["order_id"] for r in wh.table("fact_sales").collect()}
+    assert H.retract_cancelled(wh, current) == 0
+
+
+def test_retract_cancelled_facts_matches_sql(spark, tmp_path):
+    import os
+    from tests.conftest import data_root
+    from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
+    folder = os.path.join(data_root(), "odd")
+    got = H.retract_cancelled_facts(spark, folder, warehouse=str(tmp_path)).drop("sale_key")
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck(folder), H.RETRACT_CANCELLED_FACTS_SQL))
