@@ -27,12 +27,13 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martlet import schema as S
 from martlet.functions import expressions as X
 from martlet.operators.changes import assign_surrogate_keys, classify_upsert, upsert
+from martlet.operators.ranking import number_rows
 from martlet.plans.lines import distinct_lines
 from martlet.session import new_work_dir
 from martlet.sources.store import TableStore
@@ -234,13 +235,35 @@ class StarWarehouse:
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write an intermediate result below the warehouse and read it back:
         it cuts the lineage and survives the loss of executors."""
+        return self.stage_counted(df, label)[0]
+
+    def stage_counted(self, df: DataFrame, label: str, metrics: dict[str, Column] | None = None):
+        """``stage`` that also returns aggregate ``metrics`` of the rows,
+        gathered by the write job itself (no extra pass over the data)."""
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        values = write_observed(df, metrics or {}, lambda d: d.write.parquet(path))
+        return self.spark.read.schema(df.schema).parquet(path), values
+
+
+def write_observed(df: DataFrame, metrics: dict[str, Column], write) -> dict:
+    """Run ``write(df)`` and return ``metrics`` (aggregate columns) computed
+    during that same job through an ``Observation``."""
+    if not metrics:
+        write(df)
+        return {}
+    obs = Observation(f"m{uuid.uuid4().hex[:8]}")
+    write(df.observe(obs, *[c.alias(n) for n, c in metrics.items()]))
+    return obs.get
+
+
+def _action_counts() -> dict[str, Column]:
+    """Counts of a classified upsert delta, gathered while it is staged."""
+    return {"insert": F.count(F.when(F.col("_action") == "insert", 1)),
+            "update": F.count(F.when(F.col("_action") == "update", 1))}
 
 
 def _merge_dimension(wh: StarWarehouse, name: str, rows: DataFrame, key: str,
-                     attrs: list[str], now: Column) -> int | None:
+                     attrs: list[str], now: Column) -> int:
     """Type 1 upsert of dimension rows; restamp ``loaded_at`` only on real change.
 
     Only new keys: append them. Any changed key: publish the merged table as a
@@ -250,11 +273,12 @@ def _merge_dimension(wh: StarWarehouse, name: str, rows: DataFrame, key: str,
     columns = [f.name for f in wh.TABLES[name].fields]
     if not wh.store.exists(name):
         # first load: every row is new, nothing to compare against
-        wh.store.replace(name, rows.withColumn("loaded_at", now).select(*columns))
-        return None
+        counted = write_observed(rows.withColumn("loaded_at", now).select(*columns), {"n": F.count(F.lit(1))},
+                                 lambda d: wh.store.replace(name, d))
+        return int(counted["n"])
     current = wh.table(name)
-    delta = wh.stage(classify_upsert(current, rows, [key], attrs).filter(F.col("_action") != "same"), name)
-    counts = {r["_action"]: r["n"] for r in delta.groupBy("_action").agg(F.count(F.lit(1)).alias("n")).collect()}
+    delta, counts = wh.stage_counted(classify_upsert(current, rows, [key], attrs)
+                                     .filter(F.col("_action") != "same"), name, _action_counts())
     if counts.get("update"):
         merged = upsert(current, delta.drop("_action"), [key], attrs, stamp="loaded_at", now=now)
         wh.store.replace(name, merged)
@@ -278,9 +302,9 @@ def _merge_facts(wh: StarWarehouse, facts: DataFrame, id_range: tuple[int, int]
         return None
     current = wh.table("fact_sales")
     measures = ["quantity", "unit_price", "revenue"]
-    delta = wh.stage(classify_upsert(current, facts, ["order_item_id"], measures)
-                     .filter(F.col("_action") != "same"), "fact_sales")
-    counts = {r["_action"]: r["n"] for r in delta.groupBy("_action").agg(F.count(F.lit(1)).alias("n")).collect()}
+    delta, counts = wh.stage_counted(classify_upsert(current, facts, ["order_item_id"], measures)
+                                     .filter(F.col("_action") != "same"), "fact_sales", _action_counts())
+    counts = {k: v for k, v in counts.items() if v}
     if not counts:
         return 0
     top = current.agg(F.coalesce(F.max("sale_key"), F.lit(0)).alias("m")).first()["m"]
@@ -306,24 +330,26 @@ def _write_mark(wh: StarWarehouse, mark: int, now: Column, seed: DataFrame | Non
 
 
 def load_increment(shop: ShopTables, wh: StarWarehouse, mark: int | None = None,
-                   full: bool = False, batch_limit: int | None = None,
+                   full: bool = False, batch_limit: int | None = None, upto: int | None = None,
                    stop_after: str | None = None, now: dt.datetime | None = None) -> LoadReport:
     """One run of the sales load into ``wh``.
 
     ``mark`` overrides the stored mark; ``full`` loads every line whatever its
     id; ``batch_limit`` takes at most that many lines above the mark, lowest
-    ids first; ``stop_after`` names a write after which the run stops (to
-    drill restarts). Returns what happened; three outcomes: nothing new, all
-    cancelled (only the mark moves), loaded.
+    ids first; ``upto`` takes only lines with ids up to it; ``stop_after``
+    names a write after which the run stops (to drill restarts). Returns what
+    happened; three outcomes: nothing new, all cancelled (only the mark
+    moves), loaded.
     """
     before = wh.mark(seed=shop.etl_control) if mark is None else mark
     stamp = F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     batch = extract_lines(shop, None if full else before)
+    if upto is not None:
+        batch = batch.filter(F.col("order_item_id") <= F.lit(upto))
     if batch_limit is not None:
         cut = batch.select("order_item_id").orderBy("order_item_id").limit(batch_limit).agg(F.max("order_item_id"))
         batch = batch.filter(F.col("order_item_id") <= cut.scalar())
-    batch = wh.stage(batch, "extract")
-    stats = batch_stats(batch)
+    batch, stats = wh.stage_counted(batch, "extract", _batch_metrics())
     if stats["n"] == 0:
         return LoadReport("nothing new", before, before)
     after = int(stats["top"]) if full else max(before, int(stats["top"]))
@@ -343,18 +369,15 @@ def load_increment(shop: ShopTables, wh: StarWarehouse, mark: int | None = None,
     return report
 
 
-def batch_stats(batch: DataFrame):
-    """One pass over a staged batch: lines, sales and the line id range."""
-    return batch.agg(
-        F.count(F.lit(1)).alias("n"), F.min("order_item_id").alias("low"), F.max("order_item_id").alias("top"),
-        F.count(F.when(X.is_sale("status"), 1)).alias("sales")).first()
+def _batch_metrics() -> dict[str, Column]:
+    """What a run needs to know about its batch: lines, sales and the id range."""
+    return {"n": F.count(F.lit(1)), "low": F.min("order_item_id"), "top": F.max("order_item_id"),
+            "sales": F.count(F.when(X.is_sale("status"), 1))}
 
 
-def _dimension_sizes(wh: StarWarehouse) -> dict[str, int]:
-    """Row counts of the three dimensions, in one job."""
-    parts = [wh.table(name).select(F.lit(name).alias("t")) for name in ("dim_date", "dim_customer", "dim_product")]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return {r["t"]: r["n"] for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+def batch_stats(batch: DataFrame) -> dict:
+    """The batch statistics of an already staged batch (one pass)."""
+    return batch.agg(*[c.alias(n) for n, c in _batch_metrics().items()]).first().asDict()
 
 
 def load_batch(wh: StarWarehouse, shop: ShopTables, batch: DataFrame, stamp: Column,
@@ -366,36 +389,27 @@ def load_batch(wh: StarWarehouse, shop: ShopTables, batch: DataFrame, stamp: Col
     stats = stats or batch_stats(batch)
     report = report or LoadReport("loaded", 0, 0, extracted=int(stats["n"]))
     done = done or (lambda step: report.writes.append(step))
-    first = {}
+    count = {"n": F.count(F.lit(1))}
     if wh.store.exists("dim_date"):
         existing_dates = wh.table("dim_date").select("date_key")
-        new_dates = wh.stage(dim_date_rows(batch).join(existing_dates, "date_key", "left_anti"), "dim_date")
-        report.dates = new_dates.count()
+        new_dates, counted = wh.stage_counted(dim_date_rows(batch).join(existing_dates, "date_key", "left_anti"),
+                                              "dim_date", count)
+        report.dates = int(counted["n"])
         if report.dates:
             wh.store.append("dim_date", new_dates)
     else:
-        wh.store.replace("dim_date", dim_date_rows(batch))
-        first["dim_date"] = True
+        counted = write_observed(dim_date_rows(batch), count, lambda d: wh.store.replace("dim_date", d))
+        report.dates = int(counted["n"])
     done("dim_date")
-    changed = _merge_dimension(wh, "dim_customer", dim_customer_rows(batch, shop), "customer_key",
-                               ["first_name", "last_name", "email", "country"], stamp)
-    report.customers = changed or 0
-    first["dim_customer"] = changed is None
+    report.customers = _merge_dimension(wh, "dim_customer", dim_customer_rows(batch, shop), "customer_key",
+                                        ["first_name", "last_name", "email", "country"], stamp)
     done("dim_customer")
-    changed = _merge_dimension(wh, "dim_product", dim_product_rows(batch, shop), "product_key",
-                               ["sku", "name", "category_name", "current_price"], stamp)
-    report.products = changed or 0
-    first["dim_product"] = changed is None
+    report.products = _merge_dimension(wh, "dim_product", dim_product_rows(batch, shop), "product_key",
+                                       ["sku", "name", "category_name", "current_price"], stamp)
     done("dim_product")
     id_range = (int(stats["low"]), int(stats["top"])) if stats["n"] else None
     changed = _merge_facts(wh, fact_rows(batch), id_range)
     report.facts = int(stats["sales"]) if changed is None else changed
-    if any(first.values()):
-        # a first load wrote whole dimensions: report their sizes
-        sizes = _dimension_sizes(wh)
-        report.dates = sizes.get("dim_date", 0) if first.get("dim_date") else report.dates
-        report.customers = sizes.get("dim_customer", 0) if first["dim_customer"] else report.customers
-        report.products = sizes.get("dim_product", 0) if first["dim_product"] else report.products
     done("fact_sales")
     return report
 
@@ -466,10 +480,18 @@ def star_load_in_increments(spark: SparkSession, data: Data, batch_lines: int |
     wh.seed_control(shop.etl_control.filter(F.col("job_name") != SALES_JOB))
     if batch_lines is None:
         batch_lines = max(1, -(-shop.items.count() // 10))
-    while True:
-        report = load_increment(shop, wh, batch_limit=batch_lines)
-        if report.outcome == "nothing new":
-            break
+    # the last line id of every round, found in one pass: number the lines
+    # that qualify by id and cut after every batch_lines of them
+    ids = wh.stage(extract_lines(shop, 0).select("order_item_id"), "round-ids")
+    numbered = number_rows(ids, ["order_item_id"], out="_pos")
+    cuts = [r["cut"] for r in numbered.groupBy(F.floor((F.col("_pos") - 1) / batch_lines).alias("round"))
+            .agg(F.max("order_item_id").alias("cut")).orderBy("round").collect()]
+    for cut in cuts:
+        load_increment(shop, wh, upto=cut)
+    # a last round takes nothing and ends the catch-up
+    last = load_increment(shop, wh)
+    if last.outcome != "nothing new":
+        raise RuntimeError(f"lines were left after the last round: {last}")
     return wh.table("fact_sales")
 
 
