@@ -56,6 +56,7 @@ FROM (SELECT DISTINCT * FROM order_items) l
 JOIN products p ON p.product_id = l.product_id
 JOIN categories c ON c.category_id = p.category_id
 GROUP BY c.category_id, c.name
+ORDER BY revenue DESC NULLS LAST, c.category_id
 """
 
 
@@ -84,6 +85,7 @@ REVENUE_BY_PRODUCT_SQL = """
 SELECT p.product_id, p.name, sum(l.quantity * l.unit_price) AS revenue
 FROM (SELECT DISTINCT * FROM order_items) l JOIN products p ON p.product_id = l.product_id
 GROUP BY p.product_id, p.name
+ORDER BY revenue DESC NULLS LAST, p.product_id
 """
 
 
@@ -99,6 +101,7 @@ SELECT strftime(o.ordered_at, '%Y-%m') AS month, sum(l.quantity * l.unit_price)
 FROM (SELECT DISTINCT * FROM order_items) l JOIN shop_orders o ON o.order_id = l.order_id
 WHERE coalesce(lower(trim(o.status)) = 'cancelled', false) = false
 GROUP BY 1
+ORDER BY 1
 """
 
 

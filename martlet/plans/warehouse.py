@@ -148,6 +148,7 @@ JOIN shop_orders o ON o.order_id = l.order_id JOIN customers cu ON cu.customer_i
 JOIN products p ON p.product_id = l.product_id JOIN categories c ON c.category_id = p.category_id
 WHERE coalesce(lower(trim(o.status)) = 'cancelled', false) = false
 GROUP BY 1, 2, 3
+ORDER BY 1, min(month(o.ordered_at)), 4 DESC NULLS LAST, 3
 """
 
 #: The facts of a full load, as SQL over the shop tables (sale_key aside).

@@ -198,6 +198,7 @@ PRODUCTS_BY_PRICE_SQL = """
 SELECT row_number() OVER (ORDER BY unit_price, name, product_id) AS position,
        product_id, name, unit_price
 FROM products WHERE unit_price IS NOT NULL
+ORDER BY position
 """
 
 
