@@ -138,3 +138,27 @@ def test_no_python_in_the_plans(spark):
                windows.previous_order_lag(spark, data)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_refresh_order_totals_recomputes_only_touched_orders(spark):
+    from decimal import Decimal
+    data = shop(spark)
+    stored = C.denormalize_order_total(spark, data)
+    lines = data.items
+    # order 4 gets a new line; order 1's stored total is deliberately stale and must stay untouched
+    new_line = spark.createDataFrame([(8, 4, 1, 1, Decimal("1.00"))], S.ORDER_ITEMS.schema)
+    stale = update_where(stored, {"total_amount": F.lit(0).cast("decimal(22,2)")}, F.col("order_id") == 1)
+    refreshed = C.refresh_order_totals(stale, lines.unionByName(new_line), new_line)
+    totals = {r["order_id"]: r["total_amount"] for r in refreshed.collect()}
+    assert totals[4] == Decimal("13.70") and totals[1] == Decimal("0.00") and totals[5] == Decimal("0.00")
+
+
+def test_restore_into_an_existing_folder_needs_replace(spark, tmp_path):
+    from martlet.sources import backup
+    data = shop(spark)
+    backup.dataset_export(spark, data, str(tmp_path / "bk"), tables=("categories",))
+    backup.restore(spark, str(tmp_path / "bk"), str(tmp_path / "out"))
+    with pytest.raises(Exception):
+        backup.restore(spark, str(tmp_path / "bk"), str(tmp_path / "out"))
+    report = backup.restore(spark, str(tmp_path / "bk"), str(tmp_path / "out"), replace=True)
+    assert [r["verified"] for r in report.collect()] == [True]
