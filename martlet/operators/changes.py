@@ -116,15 +116,24 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], update: Seq
 
 
 def assign_surrogate_keys(rows: DataFrame, out: str, order: Sequence[str], start: Column | int = 0,
-                          id_range: tuple[int, int] | None = None) -> DataFrame:
-    """Give new rows unique, increasing ids ``start + 1``, ``start + 2``, ...
-    in ``order`` (which must be unique per row).
-
-    Numbering is bucketed by ranges of the first order column and shifted by
-    the bucket sizes, so it never gathers the rows into one partition. With
-    ``id_range`` (its known lowest and highest value) the ranges are equal
-    slices of that span and need no sampling pass.
+                          id_range: tuple[int, int] | None = None, gapless: bool = True) -> DataFrame:
+    """Give new rows unique ids above ``start``, increasing in ``order``
+    (which must be unique per row).
+
+    ``gapless``: ids ``start + 1``, ``start + 2``, ... Numbering is bucketed
+    by ranges of the first order column and shifted by the bucket sizes, so
+    it never gathers the rows into one partition; with ``id_range`` (the
+    column's known lowest and highest value) the ranges are equal slices of
+    that span and need no sampling pass. Otherwise, for a unique integer
+    first column with known ``id_range``, the id is ``start + 1 + (value -
+    lowest)``: unique, increasing and computed row by row with no shuffle at
+    all, leaving the gaps the column has (as an auto-increment does).
     """
-    numbered = number_rows(rows, list(order), out="_pos", value_range=id_range)
     start = start if isinstance(start, Column) else F.lit(start)
+    if not gapless:
+        if id_range is None:
+            raise ValueError("keys with gaps need the id range of the first order column")
+        first = list(order)[0]
+        return rows.withColumn(out, (start + F.lit(1) + F.col(first) - F.lit(id_range[0])).cast("long"))
+    numbered = number_rows(rows, list(order), out="_pos", value_range=id_range)
     return numbered.withColumn(out, (start + F.col("_pos")).cast("long")).drop("_pos")

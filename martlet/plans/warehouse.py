@@ -292,13 +292,16 @@ def _merge_dimension(wh: StarWarehouse, name: str, rows: DataFrame, key: str,
 def _merge_facts(wh: StarWarehouse, facts: DataFrame, id_range: tuple[int, int] | None = None) -> int | None:
     """Upsert facts on ``order_item_id``: quantity, price and revenue change;
     sale_key, order and dimension keys stay. New facts get sale keys above the
-    current maximum, in line id order. ``id_range`` (lowest and highest line
-    id of the batch) lets the numbering split ids into ranges without a
-    sampling pass. Returns the number of facts inserted or changed (None on a
-    first load, where all are new)."""
+    current maximum, increasing with the line id: the current maximum plus
+    the line id's offset in the batch's ``id_range`` (lowest and highest line
+    id), so keys are unique across runs without numbering the batch. Returns
+    the number of facts inserted or changed (None on a first load, where all
+    are new)."""
     if not wh.store.exists("fact_sales"):
-        # first load: every fact is new; keys 1, 2, ... in line id order
-        keyed = assign_surrogate_keys(facts, "sale_key", ["order_item_id"], start=0, id_range=id_range)
+        # first load: every fact is new; keys from 1 up, in line id order,
+        # computed row by row from the line id (no shuffle of the facts)
+        keyed = assign_surrogate_keys(facts, "sale_key", ["order_item_id"], start=0, id_range=id_range,
+                                      gapless=False)
         wh.store.replace("fact_sales", keyed.select(*S.FACT_SALES.fieldNames()))
         return None
     current = wh.table("fact_sales")
@@ -310,7 +313,7 @@ def _merge_facts(wh: StarWarehouse, facts: DataFrame, id_range: tuple[int, int]
         return 0
     top = current.agg(F.coalesce(F.max("sale_key"), F.lit(0)).alias("m")).first()["m"]
     new = assign_surrogate_keys(delta.filter(F.col("_action") == "insert").drop("_action"), "sale_key",
-                                ["order_item_id"], start=int(top), id_range=id_range)
+                                ["order_item_id"], start=int(top), id_range=id_range, gapless=False)
     new = new.select(*S.FACT_SALES.fieldNames())
     if counts.get("update"):
         updated = upsert(current, delta.filter(F.col("_action") == "update").drop("_action"),
