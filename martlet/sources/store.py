@@ -84,6 +84,13 @@ class TableStore:
         nxt = max(s for g, s, _ in self._segments(name, committed=False) if g == gen) + 1
         self._write(df, f"{self.root}/{name}/g{gen:06d}-s{nxt:06d}", partition_by)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has gathered many appended segments as a single
+        new generation (same rows); readers switch once it is committed."""
+        _, segments = self._current(name)
+        if len(segments) > 1:
+            self.replace(name, self.read(name))
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
