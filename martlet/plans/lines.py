@@ -17,8 +17,13 @@ from martlet.sources.tables import ShopTables
 
 
 def distinct_lines(shop: ShopTables) -> DataFrame:
-    """order_items with exact repeats removed."""
-    return distinct_rows(shop.items, cluster_by=["order_id"])
+    """order_items with exact repeats removed.
+
+    Lines stored bucketed by order are already partitioned that way, so they
+    are de-duplicated in place; otherwise they are hash-partitioned on
+    ``order_id`` first.
+    """
+    return distinct_rows(shop.items, cluster_by=[] if shop.lines_bucketed else ["order_id"])
 
 
 def lines_with_orders(shop: ShopTables) -> DataFrame:

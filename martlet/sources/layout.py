@@ -31,6 +31,33 @@ def clustered_write(df: DataFrame, path: str, columns: Sequence[str], files: int
      .write.option("parquet.block.size", rows_per_group * 64).parquet(path))
 
 
+def bucket_by_order(spark: SparkSession, data: "str | ShopTables", target: str | None = None,
+                    buckets: int | None = None, prefix: str | None = None) -> ShopTables:
+    """Store order_items and shop_orders as catalog tables bucketed and sorted
+    by ``order_id`` (files below ``target``), and return the data set reading
+    them.
+
+    Both tables are split into the same number of buckets on the join key, so
+    the lines' de-duplication and their join to orders run bucket by bucket
+    without shuffling either table: the layout is paid once, every later
+    query saves two shuffles of the largest tables.
+    """
+    import uuid
+
+    shop = shop_tables(spark, data)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    target = target or new_work_dir(spark, "bucketed")
+    prefix = prefix or f"shop_{uuid.uuid4().hex[:8]}"
+    frames = {}
+    for name in ("order_items", "shop_orders"):
+        table = f"{prefix}_{name}"
+        (shop.table(name).write.bucketBy(n, "order_id").sortBy("order_id")
+         .option("path", f"{target}/{name}").saveAsTable(table))
+        frames[name] = spark.table(table)
+    others = {name: shop.table(name) for name in ("categories", "products", "customers")}
+    return ShopTables(spark, shop.folder, {**others, **frames}, lines_bucketed=True)
+
+
 def clustered_order_write(spark: SparkSession, data: "str | ShopTables", target: str | None = None,
                           files: int | None = None) -> DataFrame:
     """Rewrite the orders table clustered by order time, then customer, and

@@ -37,10 +37,15 @@ class ShopTables:
     order_items, the order and customer change feeds and the job-state table."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None, lines_bucketed: bool = False):
         self.spark = spark
         self.folder = folder
         self._frames = dict(frames or {})
+        #: True when order_items and shop_orders are bucketed tables on
+        #: order_id (see ``martlet.sources.layout.bucket_by_order``): their
+        #: scans are already partitioned by order, so de-duplication and the
+        #: join of lines to orders need no shuffle.
+        self.lines_bucketed = lines_bucketed
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -53,7 +58,8 @@ class ShopTables:
         """A copy of this data set with one table replaced."""
         frames = dict(self._frames)
         frames[name] = df
-        return ShopTables(self.spark, self.folder, frames)
+        bucketed = self.lines_bucketed and name not in ("order_items", "shop_orders")
+        return ShopTables(self.spark, self.folder, frames, lines_bucketed=bucketed)
 
     categories = property(lambda self: self.table("categories"))
     products = property(lambda self: self.table("products"))
