@@ -267,9 +267,11 @@ def _merge_dimension(wh: StarWarehouse, name: str, rows: DataFrame, key: str,
                      attrs: list[str], now: Column) -> int:
     """Type 1 upsert of dimension rows; restamp ``loaded_at`` only on real change.
 
-    Only new keys: append them. Any changed key: publish the merged table as a
-    new generation. Nothing new or changed: write nothing. Returns the number
-    of rows inserted or changed (None on a first load, where all are new).
+    New keys are appended in one job that also counts the changed keys on the
+    way; only when some key changed is the merged table published as a new
+    generation (rare, and then the appended rows are part of it). Replaying a
+    batch appends nothing and changes nothing. Returns the number of rows
+    inserted or changed.
     """
     columns = [f.name for f in wh.TABLES[name].fields]
     if not wh.store.exists(name):
@@ -277,16 +279,22 @@ def _merge_dimension(wh: StarWarehouse, name: str, rows: DataFrame, key: str,
         counted = write_observed(rows.withColumn("loaded_at", now).select(*columns), {"n": F.count(F.lit(1))},
                                  lambda d: wh.store.replace(name, d))
         return int(counted["n"])
-    current = wh.table(name)
-    delta, counts = wh.stage_counted(classify_upsert(current, rows, [key], attrs)
-                                     .filter(F.col("_action") != "same"), name, _action_counts())
-    if counts.get("update"):
-        merged = upsert(current, delta.drop("_action"), [key], attrs, stamp="loaded_at", now=now)
-        wh.store.replace(name, merged)
-    elif counts.get("insert"):
-        wh.store.append(name, delta.drop("_action").withColumn("loaded_at", now)
-                        .select(*[f.name for f in wh.TABLES[name].fields]))
-    return sum(counts.values())
+    counts = _append_new_keys(wh, name, classify_upsert(wh.table(name), rows, [key], attrs),
+                              lambda new: new.withColumn("loaded_at", now).select(*columns))
+    if counts["update"]:
+        current = wh.table(name)
+        changed = classify_upsert(current, rows, [key], attrs).filter(F.col("_action") == "update")
+        wh.store.replace(name, upsert(current, changed.drop("_action"), [key], attrs, stamp="loaded_at", now=now))
+    return counts["insert"] + counts["update"]
+
+
+def _append_new_keys(wh: StarWarehouse, name: str, classified: DataFrame, shape) -> dict[str, int]:
+    """Append the rows classified 'insert' (passed through ``shape``) and
+    return the insert and update counts, both gathered by that one write."""
+    obs = Observation(f"m{uuid.uuid4().hex[:8]}")
+    observed = classified.observe(obs, *[c.alias(n) for n, c in _action_counts().items()])
+    wh.store.append(name, shape(observed.filter(F.col("_action") == "insert").drop("_action")))
+    return {k: int(v) for k, v in obs.get.items()}
 
 
 def _merge_facts(wh: StarWarehouse, facts: DataFrame, id_range: tuple[int, int] | None = None) -> int | None:
@@ -306,21 +314,16 @@ def _merge_facts(wh: StarWarehouse, facts: DataFrame, id_range: tuple[int, int]
         return None
     current = wh.table("fact_sales")
     measures = ["quantity", "unit_price", "revenue"]
-    delta, counts = wh.stage_counted(classify_upsert(current, facts, ["order_item_id"], measures)
-                                     .filter(F.col("_action") != "same"), "fact_sales", _action_counts())
-    counts = {k: v for k, v in counts.items() if v}
-    if not counts:
-        return 0
-    top = current.agg(F.coalesce(F.max("sale_key"), F.lit(0)).alias("m")).first()["m"]
-    new = assign_surrogate_keys(delta.filter(F.col("_action") == "insert").drop("_action"), "sale_key",
-                                ["order_item_id"], start=int(top), id_range=id_range, gapless=False)
-    new = new.select(*S.FACT_SALES.fieldNames())
-    if counts.get("update"):
-        updated = upsert(current, delta.filter(F.col("_action") == "update").drop("_action"),
-                         ["order_item_id"], measures)
-        wh.store.replace("fact_sales", updated.unionByName(new))
-    else:
-        wh.store.append("fact_sales", new)
+    # the current highest key, as a scalar subquery of the insert job
+    top = current.agg(F.coalesce(F.max("sale_key"), F.lit(0))).scalar()
+    counts = _append_new_keys(
+        wh, "fact_sales", classify_upsert(current, facts, ["order_item_id"], measures),
+        lambda new: assign_surrogate_keys(new, "sale_key", ["order_item_id"], start=top, id_range=id_range,
+                                          gapless=False).select(*S.FACT_SALES.fieldNames()))
+    if counts["update"]:
+        current = wh.table("fact_sales")
+        changed = classify_upsert(current, facts, ["order_item_id"], measures).filter(F.col("_action") == "update")
+        wh.store.replace("fact_sales", upsert(current, changed.drop("_action"), ["order_item_id"], measures))
     return sum(counts.values())
 
 
@@ -396,11 +399,9 @@ def load_batch(wh: StarWarehouse, shop: ShopTables, batch: DataFrame, stamp: Col
     count = {"n": F.count(F.lit(1))}
     if wh.store.exists("dim_date"):
         existing_dates = wh.table("dim_date").select("date_key")
-        new_dates, counted = wh.stage_counted(dim_date_rows(batch).join(existing_dates, "date_key", "left_anti"),
-                                              "dim_date", count)
+        new_dates = dim_date_rows(batch).join(existing_dates, "date_key", "left_anti")
+        counted = write_observed(new_dates, count, lambda d: wh.store.append("dim_date", d))
         report.dates = int(counted["n"])
-        if report.dates:
-            wh.store.append("dim_date", new_dates)
     else:
         counted = write_observed(dim_date_rows(batch), count, lambda d: wh.store.replace("dim_date", d))
         report.dates = int(counted["n"])
