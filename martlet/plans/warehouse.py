@@ -544,6 +544,27 @@ def star_monthly_category_revenue(spark: SparkSession, data: Data, warehouse: st
                     "category_name", "revenue"))
 
 
+def star_customer_monthly_spend(spark: SparkSession, data: Data, warehouse: str | None = None) -> DataFrame:
+    """Sales spend and lines per customer and calendar month of the star's
+    facts: from a loaded warehouse when ``warehouse`` is given, else from the
+    facts a full load would write. Partial sums per (customer, month) absorb
+    the busiest customers before the shuffle."""
+    if warehouse is not None:
+        facts = StarWarehouse(spark, warehouse).table("fact_sales")
+    else:
+        facts = fact_rows(extract_lines(shop_tables(spark, data)))
+    return (facts.groupBy("customer_key", (F.col("date_key") / 10000).cast("int").alias("year"),
+                          ((F.col("date_key") / 100).cast("int") % 100).alias("month"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").cast("decimal(22,2)").alias("spend")))
+
+
+STAR_CUSTOMER_MONTHLY_SPEND_SQL = """
+SELECT customer_key, date_key // 10000 AS year, (date_key // 100) % 100 AS month,
+       count(*) AS lines, sum(revenue) AS spend
+FROM (""" + FULL_LOAD_FACTS_SQL + """) GROUP BY 1, 2, 3
+"""
+
+
 def retract_cancelled(wh: StarWarehouse, orders: DataFrame) -> int:
     """Remove facts whose order is now cancelled (or gone) according to
     ``orders`` (the current orders table, e.g. after its change feed).
