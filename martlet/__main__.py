@@ -14,6 +14,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from martlet.plans import analytics, changes, integrity, warehouse, windows
 from martlet.session import create_session
 from martlet.sources import backup, bulk_load, jdbc, layout
@@ -31,8 +33,8 @@ def available_queries() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "data"] and sig.return_annotation in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 
