@@ -115,36 +115,43 @@ def _encoder(definition: str) -> ChunkEncoder:
     return ChunkEncoder(definition)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, digest: bool = False) -> DataFrame:
-    """(doc_id, n_tokens, ids, decoded) for every document: the ids of the whole text, and the text they decode to.
+#: What encode_documents can return for each text, from its ids (little-endian, 4 bytes each) and decoded text.
+OUTPUTS = {
+    "ids": ("array<int>", lambda ids, decoded: np.frombuffer(ids, "<u4").astype(np.int32)),
+    "decoded": ("string", lambda ids, decoded: decoded.decode()),
+    "ids_sha256": ("string", lambda ids, decoded: hashlib.sha256(ids).hexdigest()),
+    "decoded_sha256": ("string", lambda ids, decoded: hashlib.sha256(decoded).hexdigest()),
+}
+
+
+def encode_documents(docs: DataFrame, tokenizer_file: str, outputs: tuple[str, ...] = ("ids", "decoded")) -> DataFrame:
+    """(doc_id, n_tokens, *outputs) for every document: the ids of the whole text, and the text they decode to.
 
     Ids and text equal those of the tokenizers library for the whole text
-    without special tokens added. With `digest`, the columns are ids_sha256 and
-    decoded_sha256 instead: hashes of the ids as little-endian 32-bit integers
-    and of the UTF-8 text. A null or empty text has no ids and decodes to an
-    empty text. Other columns are ignored.
+    without special tokens added. The outputs ids_sha256 and decoded_sha256 are
+    hashes of the ids as little-endian 32-bit integers and of the UTF-8 text. A
+    null or empty text has no ids and decodes to an empty text. Other columns
+    are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    kinds = [OUTPUTS[name][0] for name in outputs]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
         for batch in small_batches(batches):
-            ids, decoded = zip(*encoder.encode(batch.column("text").to_pylist()))
-            size = pa.array([len(x) // 4 for x in ids], pa.int64())
-            if digest:
-                columns = [pa.array([hashlib.sha256(x).hexdigest() for x in side]) for side in (ids, decoded)]
-            else:
-                columns = [pa.array([np.frombuffer(x, "<u4").astype(np.int32) for x in ids], pa.list_(pa.int32())),
-                           pa.array(decoded, pa.binary()).cast(pa.string())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), size, *columns], names=names)
+            rows = list(encoder.encode(batch.column("text").to_pylist()))
+            columns = [pa.array([OUTPUTS[name][1](*row) for row in rows], pa.list_(pa.int32()) if kind == "array<int>" else pa.string())
+                       for name, kind in zip(outputs, kinds)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(ids) // 4 for ids, _ in rows], pa.int64()), *columns],
+                names=["doc_id", "n_tokens", *outputs])
 
-    names = ["doc_id", "n_tokens", *(["ids_sha256", "decoded_sha256"] if digest else ["ids", "decoded"])]
-    kinds = ["long", "long", *(["string", "string"] if digest else ["array<int>", "string"])]
-    return texts(docs).mapInArrow(encode, ", ".join(map(" ".join, zip(names, kinds))))
+    return texts(docs).mapInArrow(encode, ", ".join(
+        ["doc_id long", "n_tokens long", *(f"{name} {kind}" for name, kind in zip(outputs, kinds))]))
 
 
 def tokenized_documents(spark: SparkSession, data: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text, with the tokenizer in TOKENIZER_DIR."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return encode_documents(read_table(spark, data, "documents"), file, digest=True)
+    return encode_documents(read_table(spark, data, "documents"), file, ("ids_sha256", "decoded_sha256"))

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm.repeats import covered, path_classes, ranges_of, repeated_paths, with_ranges
+from martlet.llm.repeats import (copied_ranges, covered, only_with_ranges, path_classes, ranges_of,
+                                 repeated_paths, with_ranges)
 from martlet.llm.spans import prefix_sums, small_batches, span_hashes, word_layout
 from martlet.llm.tables import read_table
 
@@ -32,21 +33,19 @@ def earlier_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     paths = repeated_paths(docs, "word", window, min(GRAM, window))
     classes = path_classes(paths)
-    copies = (paths.join(classes.where("copies > 1").select("anchor", "path", "first"), ["anchor", "path"])
-              .where("struct(doc_id, start, windows) != first").select("doc_id", "start", "windows"))
     forked = classes.where("paths > 1").select("first.*")
-    edges = with_ranges(docs, forked, "inner").mapInArrow(_edges(window), "edge long, check long, doc_id long, start int")
+    edges = with_ranges(docs, forked).mapInArrow(_edges(window), "edge long, check long, doc_id long, start int")
     first = (edges.groupBy("edge", "check").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
     later = (edges.join(first, ["edge", "check"]).where("struct(doc_id, start) != first")
              .select("doc_id", "start", F.lit(1).alias("windows")))
-    return copies.union(later)
+    return copied_ranges(paths, classes, keep_first=True).union(later)
 
 
 def _edges(window: int):
     """Explode ranges into windows, each with two hashes: of all its words, and of its first half."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(only_with_ranges(batches)):
             layout = word_layout(batch.column("text").to_pylist())
             sums = prefix_sums(layout.values)
             docs, at = [], []
@@ -89,7 +88,7 @@ def remove_earlier_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                  pa.array(total, pa.int64()), pa.array(removed, pa.int64())],
                 names=["doc_id", "kept_text", "n_words", "n_removed"])
 
-    return with_ranges(docs, earlier_passages(docs, window), "left").mapInArrow(
+    return with_ranges(docs, earlier_passages(docs, window)).mapInArrow(
         cut, "doc_id long, kept_text string, n_words long, n_removed long")
 
 

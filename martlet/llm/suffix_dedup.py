@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm.repeats import covered, path_classes, ranges_of, repeated_paths, with_ranges
+from martlet.llm.groups import whole_groups
+from martlet.llm.repeats import (copied_ranges, covered, only_with_ranges, path_classes, ranges_of,
+                                 repeated_paths, with_ranges)
 from martlet.llm.spans import small_batches
 from martlet.llm.tables import read_table
 
 GRAM = 32
 #: Distinct texts around one anchor that are sorted together; more are split into blocks, and every two blocks are sorted together.
-BLOCK = 20_000
-SORT_BYTES = 6 << 20
+BLOCK = 10_000
+SORT_BYTES = 2 << 20
 
 
 def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
@@ -83,9 +85,6 @@ def repeated_strings(docs: DataFrame, length: int = 200, keep_first: bool = Fals
     """
     paths = repeated_paths(docs, "byte", length, min(GRAM, length))
     classes = path_classes(paths)
-    whole = paths.join(classes.where("copies > 1").select("anchor", "path", "first"), ["anchor", "path"])
-    if keep_first:
-        whole = whole.where("struct(doc_id, start, windows) != first")
     forked = classes.where("paths > 1").select("first.*", "anchor", "paths")
     blocks = F.ceil(F.col("paths") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("doc_id", "start"), blocks).cast("int")
@@ -97,13 +96,13 @@ def repeated_strings(docs: DataFrame, length: int = 200, keep_first: bool = Fals
              .repartition("anchor", "low", "high")
              .sortWithinPartitions("anchor", "low", "high", "doc_id", "start")
              .mapInArrow(_matches(length, keep_first), "doc_id long, start int, windows int"))
-    return whole.select("doc_id", "start", "windows").union(found)
+    return copied_ranges(paths, classes, keep_first).union(found)
 
 
 def _texts_around(docs: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
     """The ranges (doc_id, start, windows, anchor, paths) with the bytes that their windows cover."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(only_with_ranges(batches)):
             rows = [(i, s, text[s:s + w + length - 1]) for i, (text, starts, windows) in enumerate(ranges_of(batch))
                     for s, w in zip(starts.tolist(), windows.tolist())]
             doc, start, piece = zip(*rows)
@@ -112,30 +111,13 @@ def _texts_around(docs: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
                  batch.column("anchor").flatten(), batch.column("paths").flatten(), pa.array(piece, pa.binary())],
                 names=["doc_id", "start", "anchor", "paths", "piece"])
 
-    return with_ranges(docs, ranges, "inner").mapInArrow(
+    return with_ranges(docs, ranges).mapInArrow(
         cut, "doc_id long, start int, anchor long, paths long, piece binary")
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Sorted rows in tables of a few megabytes that never split the texts around one anchor."""
-    held, size = [], 0
-    for batch in small_batches(batches, "piece"):
-        if size >= SORT_BYTES:
-            keys = [np.asarray(batch.column(c)) for c in ("anchor", "low", "high")]
-            last = [held[-1].column(c)[-1].as_py() for c in ("anchor", "low", "high")]
-            new = np.flatnonzero(np.any([k != v for k, v in zip(keys, last)], axis=0))
-            if len(new):
-                yield pa.Table.from_batches([*held, batch.slice(0, new[0])])
-                held, size, batch = [], 0, batch.slice(new[0])
-        held.append(batch)
-        size += batch.column("piece").nbytes
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _matches(length: int, keep_first: bool):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _groups(batches):
+        for table, bounds in whole_groups(batches, ("anchor", "low", "high"), SORT_BYTES):
             pieces = table.column("piece").to_pylist()
             sizes = np.array([len(p) for p in pieces])
             first = np.cumsum(sizes) - sizes
@@ -143,8 +125,7 @@ def _matches(length: int, keep_first: bool):
             rank = suffix_order(np.frombuffer(b"".join(pieces), np.uint8), length)
             row = np.repeat(np.arange(len(pieces)), windows)
             inside = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-            keys = np.array([table.column(c) for c in ("anchor", "low", "high")])
-            group = np.cumsum(np.r_[0, np.any(np.diff(keys) != 0, axis=0)])
+            group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             before, after = has_factor(rank[first[row] + inside], group[row])
             hit = np.flatnonzero(before if keep_first else before | after)
             new = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (np.diff(row[hit], prepend=-1) != 0))
@@ -182,7 +163,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, keep_first: bool
                  *(pa.array(x, pa.int64()) for x in ([len(t) for t in batch.column("text").to_pylist()], removed, spans))],
                 names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return with_ranges(docs, repeated_strings(docs, length, keep_first), "left").mapInArrow(
+    return with_ranges(docs, repeated_strings(docs, length, keep_first)).mapInArrow(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
