@@ -50,10 +50,10 @@ def block(print_: str, k: str) -> str:
     return f"(shiftrightunsigned({print_}, cast({start} AS int)) & (shiftleft(1L, cast({end} - {start} AS int)) - 1))"
 
 
-def numbered(column: str) -> str:
-    """SQL for an array's elements as a set that tells the first, second, ... equal element apart."""
-    return (f"transform(array_sort({column}), (h, i) -> "
-            f"xxhash64(h, i - cast(array_position(array_sort({column}), h) AS int)))")
+def with_parts(df: DataFrame) -> DataFrame:
+    """`df` with its array `hashes` as a set `parts`, which tells the first, second, ... equal element apart."""
+    return df.withColumn("sorted", F.sort_array("hashes")).withColumn("parts", F.expr(
+        "transform(sorted, (h, i) -> xxhash64(h, i - cast(array_position(sorted, h) AS int)))")).drop("sorted")
 
 
 def _windows(docs: DataFrame, items: DataFrame, length: int) -> DataFrame:
@@ -62,12 +62,13 @@ def _windows(docs: DataFrame, items: DataFrame, length: int) -> DataFrame:
     if places.count() <= BROADCAST_ROWS:
         places = F.broadcast(places)
     found = docs.select("doc_id", words("text").alias("words")).select("doc_id", shingles("words", length).alias("hashes"))
-    starts = (found.select("doc_id", F.size("hashes").alias("n"), F.posexplode("hashes").alias("at", "hash"))
+    # the outer forms of explode: for the others Spark adds a filter that computes the array again for each element
+    starts = (found.select("doc_id", F.size("hashes").alias("n"), F.posexplode_outer("hashes").alias("at", "hash"))
               .join(places, "hash")
               .select("doc_id", "size", F.greatest(F.lit(0), F.least(
                   F.col("at") - F.col("inside"), F.col("n") + (length - 1) - F.col("size"))).alias("first_word"))
               .groupBy("doc_id").agg(F.collect_set(F.struct("size", "first_word")).alias("windows")))
-    return (found.join(starts, "doc_id").select("doc_id", "hashes", F.explode("windows").alias("w"))
+    return (found.join(starts, "doc_id").select("doc_id", "hashes", F.explode_outer("windows").alias("w"))
             .select("doc_id", "w.size", "w.first_word",
                     F.slice("hashes", F.col("w.first_word") + 1, F.col("w.size") - (length - 1)).alias("hashes")))
 
@@ -90,9 +91,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     found = None
     # shingles have five words, and fewer for the shortest items: five kinds at most
     for length in [row[0] for row in items.select("length").distinct().collect()]:
-        own = with_simhash(items.where(F.col("length") == length).select(
-            "item_id", "size", shingles("words", length).alias("hashes")))
-        pairs = _matches(with_simhash(_windows(docs, own, length)), own, min_similarity)
+        own = with_parts(with_simhash(items.where(F.col("length") == length).select(
+            "item_id", "size", shingles("words", length).alias("hashes"))))
+        pairs = _matches(with_parts(with_simhash(_windows(docs, own, length))), stored(own, "benchmark-prints"), min_similarity)
         found = pairs if found is None else found.union(pairs)
     if found is None:
         found = docs.where("false").selectExpr("doc_id", "doc_id AS item_id", "0D AS similarity", "0 AS first_word")
@@ -102,15 +103,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
 
 def _matches(windows: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
     """Windows and items of one size whose fingerprints are near and whose shingles are similar."""
-    blocks = F.expr(f"explode(transform(sequence(0, {MAX_BITS}), k -> struct(k, {block('print', 'k')} AS bits)))")
-    left = windows.withColumn("block", blocks)
-    right = items.select("item_id", "size", F.col("hashes").alias("item_hashes"), F.col("print").alias("item_print"), blocks.alias("block"))
-    near = left.join(right, ["size", "block"]).where(f"bit_count(print ^ item_print) <= {MAX_BITS}")
+    blocks = F.expr(f"explode_outer(transform(sequence(0, {MAX_BITS}), k -> struct(k, {block('print', 'k')} AS bits)))")
+    left = windows.select("doc_id", "size", "first_word", "parts", "print", blocks.alias("block"))
+    right = items.select("item_id", "size", F.col("parts").alias("item_parts"), F.col("print").alias("item_print"), blocks.alias("block"))
     # a pair that agrees in several blocks counts in the first
     first = f"array_min(filter(sequence(0, {MAX_BITS}), k -> {block('(print ^ item_print)', 'k')} = 0))"
-    common = f"size(array_intersect({numbered('hashes')}, {numbered('item_hashes')}))"
-    return (near.where(f"block.k = {first}").withColumn("common", F.expr(common))
-            .selectExpr("doc_id", "item_id", "common / (size(hashes) + size(item_hashes) - common) AS similarity", "first_word")
+    near = left.join(right, ["size", "block"]).where(f"bit_count(print ^ item_print) <= {MAX_BITS} AND block.k = {first}")
+    common = F.size(F.array_intersect("parts", "item_parts"))
+    return (near.select("doc_id", "item_id", "first_word", common.alias("common"), (F.size("parts") + F.size("item_parts")).alias("all"))
+            .selectExpr("doc_id", "item_id", "common / (all - common) AS similarity", "first_word")
             .where(F.col("similarity") >= min_similarity))
 
 

@@ -62,7 +62,7 @@ class LineRuns:
 def shared_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     """(line, doc_id): hashes of the keys of at least `min_chars` characters in at least `min_docs` documents, and their holders."""
     key = line_key(F.col("line"))
-    lines = (docs.select("doc_id", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
+    lines = (docs.select("doc_id", F.explode_outer(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
              .where((F.char_length("line") >= min_chars) & (F.char_length(key) >= min_chars))
              .select(F.unhex(F.md5(key.cast("binary"))).alias("line"), "doc_id").distinct())
     lines = stored(lines, "lines")
