@@ -112,9 +112,18 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     returned, not all pairs. The driver holds one row for each range of
     RANGE_SIZE fingerprints: the upper nodes of the index.
     """
+    ranked = prints.withColumn("rank", gray_rank("fingerprint"))
     ranges = max(1, -(-prints.count() // RANGE_SIZE))
-    ordered = stored(prints.withColumn("rank", gray_rank("fingerprint"))
-                     .repartitionByRange(ranges, "rank").withColumn("range", F.spark_partition_id()), "gray-order")
+    shares = [i / ranges for i in range(1, ranges)] or [0.5]
+    bounds = np.array(ranked.agg(F.percentile_approx("rank", shares, 100 * ranges)).first()[0] or [], np.int64)[:ranges - 1]
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = np.searchsorted(bounds, np.asarray(batch.column("rank"))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place)], names=[*batch.schema.names, "range"])
+
+    ordered = stored(ranked.select("fingerprint", "node", "rank").mapInArrow(
+        assign, "fingerprint long, node long, rank long, range int"), "gray-order")
     nodes = ordered.groupBy("range").agg(
         F.min("rank").alias("rank"), F.expr("bit_and(fingerprint)").alias("all"),
         F.expr("bit_or(fingerprint)").alias("any")).orderBy("rank").toPandas()
