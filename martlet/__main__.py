@@ -41,7 +41,7 @@ def available_queries() -> dict:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="martlet", description=__doc__.splitlines()[0])
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; by default the submitted one")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the queries")
     q = sub.add_parser("query", help="run a query and show its rows")

@@ -127,6 +127,14 @@ def utc_wall_clock(instant: "str | Column") -> Column:
     return wall_clock_in_zone(instant, "UTC")
 
 
+def wall_micros(c: "str | Column") -> Column:
+    """Microseconds of a wall-clock time since 1970, whatever the session's time zone."""
+    since = _col(c) - F.lit("1970-01-01").cast("timestamp_ntz")
+    part = {name: F.extract(F.lit(name), since) for name in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    minutes = (part["DAY"].cast("long") * 24 + part["HOUR"]) * 60 + part["MINUTE"]
+    return minutes * 60_000_000 + (part["SECOND"] * 1_000_000).cast("long")
+
+
 def mean(c: "str | Column") -> Column:
     """Mean of a decimal column as a double, from the exact decimal sum.
 

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlet.functions.expressions import wall_micros
 from martlet.functions.expressions import normalized
 from martlet.operators.sequence import sequence_in_groups
 
@@ -93,7 +94,7 @@ def scd2_history(base: DataFrame, changes: DataFrame, key: str, attrs: Sequence[
     ev = changes.select(key, *attrs, F.col(time).cast("timestamp_ntz").alias("_t"), F.col(seq).alias("_s"),
                         F.col(op).alias("_op"))
     events = start.unionByName(ev)
-    micros = F.unix_micros(F.col("_t").cast("timestamp"))
+    micros = wall_micros("_t")
     events = events.withColumn("_ord", F.coalesce(micros, F.lit(-(2**62))))
     state = F.when(F.col("_op") == "delete", F.lit(None)).otherwise(F.struct(*[F.col(a) for a in attrs]))
     events = events.withColumn("_state", state)

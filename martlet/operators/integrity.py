@@ -49,7 +49,9 @@ def foreign_key_violations(child: DataFrame, table: str, column: str, parent: Da
     references without a parent (a null reference passes)."""
     rid = child.columns[0]
     keys = parent.select(F.col(parent_column).alias(column))
-    return (child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    # distinct references first: a parent that very many rows name costs one row
+    missing = child.select(column).filter(F.col(column).isNotNull()).distinct().join(keys, column, "left_anti")
+    return (child.join(missing, column)
             .select(F.lit(table).alias("table_name"), F.col(rid).alias("row_id"),
                     F.lit(column).alias("column_name"), F.col(column).cast("long").alias("missing_id"))
             .distinct())
@@ -121,8 +123,8 @@ def restrict_delete(doomed_keys: DataFrame, key: str, children: Mapping[str, tup
     references, as (key, child table, references)."""
     out = None
     for name, (child, column) in children.items():
-        refs = (child.select(F.col(column).alias(key)).join(doomed_keys.select(key), key, "left_semi")
-                .groupBy(key).agg(F.count(F.lit(1)).alias("references"))
+        refs = (child.groupBy(F.col(column).alias(key)).agg(F.count(F.lit(1)).alias("references"))
+                .join(doomed_keys.select(key), key, "left_semi")
                 .withColumn("child_table", F.lit(name)))
         out = refs if out is None else out.unionByName(refs)
     return out

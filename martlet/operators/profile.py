@@ -22,7 +22,9 @@ def profile(df: DataFrame, table: str, approximate: bool = False, lg_config_k: i
         if approximate:
             # text form: exact and one-to-one for the ids, money, dates and
             # times here; the sketch keeps exact coupons for small counts
-            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_config_k))
+            # (the sketch leaves out empty strings, hence the prefix)
+            text = F.concat(F.lit("="), F.col(c).cast("string"))
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(text, lg_config_k))
                         .alias(f"_d{i}"))
         else:
             aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))

@@ -432,10 +432,9 @@ def customers_with_cancelled_orders(spark: SparkSession, data: Data, form: str =
     form as the semi-join too.
     """
     shop = shop_tables(spark, data)
-    cancelled = shop.orders.filter(X.is_cancelled("status")).select("customer_id")
+    cancelled = shop.orders.filter(X.is_cancelled("status")).select("customer_id").distinct()
     if form == "cte":
-        buyers = cancelled.distinct()
-        joined = shop.customers.join(buyers, "customer_id")
+        joined = shop.customers.join(cancelled, "customer_id")
     else:
         joined = shop.customers.join(cancelled, "customer_id", "left_semi")
     return joined.select("customer_id", "first_name", "last_name")
@@ -596,8 +595,7 @@ def reorder_interval_stats(spark: SparkSession, data: Data) -> DataFrame:
     seq = sequence_in_groups(shop.orders.select("customer_id", "order_id", "ordered_at"), ["customer_id"],
                              ["ordered_at", "order_id"], F.date_trunc("month", "ordered_at"),
                              previous={"_prev": "ordered_at"})
-    gap = (F.unix_micros(F.col("ordered_at").cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))
-           ) / F.lit(86400.0 * 1e6)
+    gap = (X.wall_micros("ordered_at") - X.wall_micros("_prev")) / F.lit(86400.0 * 1e6)
     return (seq.filter(F.col("_prev").isNotNull()).groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("gaps"), F.avg(gap).alias("mean_gap_days"),
                  F.max(gap).alias("max_gap_days")))
@@ -630,14 +628,21 @@ GROUP BY 1, 2
 
 
 def price_drift_by_product(spark: SparkSession, data: Data) -> DataFrame:
-    """Each product's list price against the prices actually paid on its lines."""
+    """Each product's list price against the prices actually paid on its lines.
+
+    Lines are counted per product and price before the join, so the
+    best-selling product costs no more than its number of prices.
+    """
     shop = shop_tables(spark, data)
     products = shop.products.select("product_id", F.col("unit_price").alias("list_price"))
-    priced = distinct_lines(shop).filter(F.col("unit_price").isNotNull()).join(products, "product_id")
-    return priced.groupBy("product_id", "list_price").agg(
-        F.count(F.lit(1)).alias("lines"), F.min("unit_price").alias("min_paid"),
-        F.max("unit_price").alias("max_paid"), X.mean("unit_price").alias("avg_paid"),
-        F.count(F.when(F.col("unit_price") < F.col("list_price"), 1)).alias("below_list"))
+    prices = (distinct_lines(shop).filter(F.col("unit_price").isNotNull())
+              .groupBy("product_id", "unit_price").agg(F.count(F.lit(1)).alias("_n")))
+    paid = F.sum(F.col("unit_price") * F.col("_n").cast("decimal(20,0)")).cast("double")
+    below = F.when(F.col("unit_price") < F.col("list_price"), F.col("_n")).otherwise(0)
+    return prices.join(products, "product_id").groupBy("product_id", "list_price").agg(
+        F.sum("_n").alias("lines"), F.min("unit_price").alias("min_paid"),
+        F.max("unit_price").alias("max_paid"), (paid / F.sum("_n")).alias("avg_paid"),
+        F.sum(below).alias("below_list"))
 
 
 PRICE_DRIFT_BY_PRODUCT_SQL = """
@@ -652,12 +657,12 @@ WHERE l.unit_price IS NOT NULL GROUP BY p.product_id, p.unit_price
 def country_monthly_sales(spark: SparkSession, data: Data) -> DataFrame:
     """Sales revenue and distinct buyers per customer country (trimmed) and month."""
     shop = shop_tables(spark, data)
-    per_order = (sale_lines(shop).groupBy("order_id", "customer_id", "ordered_at")
-                 .agg(F.sum(X.line_revenue()).alias("_rev")))
+    # one row per customer and month before the join: busy customers are small there
+    spend = (sale_lines(shop).groupBy("customer_id", X.year_month("ordered_at").alias("month"))
+             .agg(F.sum(X.line_revenue()).alias("_rev")))
     countries = shop.customers.select("customer_id", F.trim("country").alias("country"))
-    return (per_order.join(countries, "customer_id")
-            .groupBy("country", X.year_month("ordered_at").alias("month"))
-            .agg(F.count_distinct("customer_id").alias("buyers"), F.sum("_rev").cast("decimal(31,2)").alias("revenue")))
+    return (spend.join(countries, "customer_id").groupBy("country", "month")
+            .agg(F.count(F.lit(1)).alias("buyers"), F.sum("_rev").cast("decimal(31,2)").alias("revenue")))
 
 
 COUNTRY_MONTHLY_SALES_SQL = """

@@ -358,6 +358,8 @@ def load_increment(shop: ShopTables, wh: StarWarehouse, mark: int | None = None,
         batch = batch.filter(F.col("order_item_id") <= cut.scalar())
     batch, stats = wh.stage_counted(batch, "extract", _batch_metrics())
     if stats["n"] == 0:
+        if not wh.store.exists("etl_control"):
+            wh.store.replace("etl_control", wh.control(shop.etl_control))
         return LoadReport("nothing new", before, before)
     after = int(stats["top"]) if full else max(before, int(stats["top"]))
     report = LoadReport("loaded", before, after, extracted=int(stats["n"]))

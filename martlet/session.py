@@ -16,7 +16,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
-    "spark.ui.enabled": "false",
     # streaming state (e.g. every line id seen, for exact de-duplication)
     # lives in RocksDB on local disk and in checkpoints, not on the JVM heap
     "spark.sql.streaming.stateStore.providerClass":
@@ -24,21 +23,29 @@ DEFAULT_CONF = {
 }
 
 
-def create_session(master: str = "local[*]", app_name: str = "martlet",
-                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def create_session(master: str | None = None, app_name: str = "martlet",
+                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the package defaults.
 
-    On a cluster, pass the cluster's master and a shuffle partition count sized
-    for the data (roughly input bytes / 128 MB); adaptive execution coalesces
-    small partitions at run time.
+    What is not passed here comes from the cluster or ``spark-submit``; the
+    package defaults only fill settings that nobody made (the web page of the
+    session is off unless ``extra`` turns it on). On a cluster, size the
+    shuffle partition count for the data (roughly input bytes / 128 MB);
+    adaptive execution coalesces small partitions at run time.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
-    conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf.update(extra or {})
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    conf = {"spark.ui.enabled": "false", **(extra or {})}
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in DEFAULT_CONF.items():
+        if key not in conf and not submitted.contains(key):
+            spark.conf.set(key, value)
     spark.sparkContext.setLogLevel("WARN")
     return spark
 
