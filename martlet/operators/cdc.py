@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from martlet.functions.expressions import wall_micros
 from martlet.functions.expressions import normalized
 from martlet.operators.sequence import sequence_in_groups
+from martlet.session import shared_root
 
 
 def normalized_changes(changes: DataFrame, op: str = "op") -> DataFrame:
@@ -104,11 +105,14 @@ def scd2_history(base: DataFrame, changes: DataFrame, key: str, attrs: Sequence[
     closes = (F.col("_op") == "delete") & F.col("_prev").isNotNull()
     # the very first event of a key has no previous state: it opens when it is not a delete
     bounds = seqd.filter(opens | closes).withColumn("_opens", opens)
+    # written once: the steps below read them several times
+    shared_root(base.sparkSession)
+    bounds = bounds.checkpoint()
     # next boundary of each boundary: reverse the order and take the previous one
     bounds = bounds.withColumn("_rev", -F.col("_ord")).withColumn("_rs", -F.coalesce(F.col("_s"), F.lit(-(2**62))))
     nxt = sequence_in_groups(bounds, [key], ["_rev", "_rs"], F.floor(F.col("_rev") / slice_micros),
                              previous={"valid_to": "_t"})
-    versions = nxt.filter(F.col("_opens"))
+    versions = nxt.filter(F.col("_opens")).checkpoint()
     numbered = sequence_in_groups(versions, [key], ["_ord", "_s"], F.floor(F.col("_ord") / slice_micros),
                                   number="version")
     return numbered.select(key, "version", *attrs, F.col("_t").alias("valid_from"), "valid_to",

@@ -19,33 +19,23 @@ from pyspark.sql import functions as F
 from martlet.operators.joins import join_null_safe
 from martlet.session import shared_root
 
-DEFAULT_BUCKETS = 64
 
+def _in_ranges(df: DataFrame, order: Sequence[Column], ranges: int | None) -> DataFrame:
+    """``df`` written in ranges of ``order``, each row with its range's number ``_b``.
 
-def _value_buckets(values: DataFrame, value: str, buckets: int, descending: bool) -> Column:
-    """Bucket number of each value: bucket 0 holds the values that rank first.
-
-    Bucket bounds are approximate quantiles of the distinct values; only the
-    ``buckets - 1`` bounds reach the driver.
+    There are as many ranges as shuffle partitions, so their size follows the
+    cluster's settings for the data. Equal rows share a range. The checkpoint
+    fixes the numbers: a lost executor can't deal the rows anew.
     """
-    if buckets <= 1:
-        return F.lit(0)
-    qs = [i / buckets for i in range(1, buckets)]
-    row = values.agg(F.percentile_approx(value, qs, 10000).alias("q")).first()
-    bounds = sorted(set(b for b in (row["q"] or []) if b is not None))
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b).cast(values.schema[value].dataType) for b in bounds])
-    v = F.col(value)
-    if descending:
-        # number of bounds at or above the value: the largest values get 0
-        return F.size(F.filter(arr, lambda b: b >= v))
-    return F.size(F.filter(arr, lambda b: b < v))
+    spark = df.sparkSession
+    shared_root(spark)
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(ranges, *order).withColumn("_b", F.spark_partition_id()).checkpoint()
 
 
 def rank_by(df: DataFrame, value: str, out: str = "rank", by: Sequence[str] = (),
             descending: bool = True, dense: bool = False,
-            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+            buckets: int | None = None) -> DataFrame:
     """Add ``out``: 1 plus the number of rows (``dense``: distinct values) in the
     same ``by`` group with a strictly better value.
 
@@ -53,14 +43,14 @@ def rank_by(df: DataFrame, value: str, out: str = "rank", by: Sequence[str] = ()
     not. Rows with a null value get a null rank.
     """
     by = list(by)
-    # the input is read several times below (bounds, counts, the final join):
+    # the input is read several times below (ranges, counts, the final join):
     # materialise it once in the shared checkpoint folder
     shared_root(df.sparkSession)
     df = df.checkpoint(eager=True)
     counted = (df.filter(F.col(value).isNotNull())
                .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n")))
-    bucket = _value_buckets(counted, value, buckets, descending)
-    counted = counted.withColumn("_b", bucket)
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    counted = _in_ranges(counted, [order], buckets)
     if dense:
         counted = counted.withColumn("_n", F.lit(1).cast("long"))
 
@@ -69,7 +59,6 @@ def rank_by(df: DataFrame, value: str, out: str = "rank", by: Sequence[str] = ()
     before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0)))
 
-    order = F.col(value).desc() if descending else F.col(value).asc()
     within = Window.partitionBy(*by, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranked = join_null_safe(counted.withColumn("_in", F.coalesce(F.sum("_n").over(within), F.lit(0))),
                             totals.select(*by, "_b", "_off"), [*by, "_b"])
@@ -78,25 +67,22 @@ def rank_by(df: DataFrame, value: str, out: str = "rank", by: Sequence[str] = ()
 
 
 def number_rows(df: DataFrame, order: Sequence[str], out: str = "position",
-                bucket_on: str | None = None, buckets: int = DEFAULT_BUCKETS,
-                value_range: tuple[int, int] | None = None) -> DataFrame:
+                buckets: int | None = None, value_range: tuple[int, int] | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order`` (ascending).
 
-    ``order`` must be unique per row. Rows are split into buckets by ranges of
-    ``bucket_on`` (default the first order column), numbered within each
-    bucket, and shifted by the size of the earlier buckets. Bucket bounds are
-    quantiles of the column, or, for an integer column whose ``value_range``
-    is known, equal slices of that range.
+    ``order`` must be unique per row. Rows are split into ranges of ``order``,
+    numbered within each, and shifted by the size of the earlier ones. For an
+    integer first column whose ``value_range`` is known, the ranges are equal
+    slices of it. There are as many as shuffle partitions, or ``buckets``.
     """
     order = list(order)
-    lead = bucket_on or order[0]
     if value_range is not None:
         low, high = value_range
+        buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         width = max(1, -(-(high - low + 1) // buckets))
-        bucket = F.floor((F.col(lead) - F.lit(low)) / F.lit(width)).cast("int")
+        df = df.withColumn("_b", F.floor((F.col(order[0]) - F.lit(low)) / F.lit(width)).cast("int"))
     else:
-        bucket = _value_buckets(df.select(lead), lead, buckets, descending=False)
-    df = df.withColumn("_b", bucket)
+        df = _in_ranges(df, [F.col(c).asc() for c in order], buckets)
     sizes = df.groupBy("_b").agg(F.count(F.lit(1)).alias("_bn"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     # one row per bucket: a bounded table, safe to rank in one partition

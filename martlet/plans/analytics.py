@@ -594,7 +594,7 @@ def reorder_interval_stats(spark: SparkSession, data: Data) -> DataFrame:
     shop = shop_tables(spark, data)
     seq = sequence_in_groups(shop.orders.select("customer_id", "order_id", "ordered_at"), ["customer_id"],
                              ["ordered_at", "order_id"], F.date_trunc("month", "ordered_at"),
-                             previous={"_prev": "ordered_at"})
+                             previous={"_prev": "ordered_at"}, keys_present=True)
     gap = (X.wall_micros("ordered_at") - X.wall_micros("_prev")) / F.lit(86400.0 * 1e6)
     return (seq.filter(F.col("_prev").isNotNull()).groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("gaps"), F.avg(gap).alias("mean_gap_days"),
@@ -707,3 +707,68 @@ SELECT lower(trim(o.status)) AS status, count(DISTINCT o.order_id) AS orders, co
 FROM shop_orders o LEFT JOIN (SELECT DISTINCT * FROM order_items) l ON l.order_id = o.order_id
 GROUP BY 1
 """
+
+
+def products_bought_together(spark: SparkSession, data: Data) -> DataFrame:
+    """Every pair of products that share a sale order, with the number of such
+    orders and how much more often than by chance (lift).
+
+    Orders hold few lines, so pairs are formed within orders; a best-selling
+    product's pairs are counted partially before the shuffle.
+    """
+    shop = shop_tables(spark, data)
+    held = (sale_lines(shop).join(shop.products.select("product_id"), "product_id", "left_semi")
+            .groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products")))
+    later = F.expr("flatten(transform(products, (a, i) -> "
+                   "transform(slice(products, i + 2, size(products)), b -> struct(a AS product_a, b AS product_b))))")
+    together = (held.select(F.explode(later).alias("pair")).groupBy("pair.product_a", "pair.product_b")
+                .agg(F.count(F.lit(1)).alias("orders_together")))
+    single = held.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    orders = held.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return (together.join(single.select(F.col("product_id").alias("product_a"), F.col("n").alias("a")), "product_a")
+            .join(single.select(F.col("product_id").alias("product_b"), F.col("n").alias("b")), "product_b")
+            .select("product_a", "product_b", "orders_together",
+                    (F.col("orders_together") * orders / (F.col("a").cast("double") * F.col("b"))).alias("lift")))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT l.order_id, l.product_id FROM order_items l JOIN shop_orders o ON o.order_id = l.order_id
+              JOIN products p ON p.product_id = l.product_id
+              WHERE coalesce(lower(trim(o.status)) = 'cancelled', false) = false),
+single AS (SELECT product_id, count(*) AS n FROM held GROUP BY 1)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM held) / (any_value(a.n)::DOUBLE * any_value(b.n)) AS lift
+FROM held x JOIN held y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN single a ON a.product_id = x.product_id JOIN single b ON b.product_id = y.product_id
+GROUP BY 1, 2
+"""
+
+
+def customer_cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
+    """Per month of first purchase, how many of its customers buy again in each
+    later month. Purchases are orders that are not cancelled."""
+    shop = shop_tables(spark, data)
+    month = F.year("ordered_at") * 12 + F.month("ordered_at") - 1
+    # one row per customer and month of purchase, whatever the number of orders
+    active = (shop.orders.filter(X.is_sale("status")).select("customer_id", month.alias("month")).distinct()
+              .join(shop.customers.select("customer_id"), "customer_id", "left_semi"))
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    counts = (active.join(first, "customer_id").groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("customers")))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    name = F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1)
+    return counts.join(sizes, "cohort").select(
+        name.alias("cohort_month"), "months_since", "customers", "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH p AS (SELECT DISTINCT o.customer_id, date_trunc('month', o.ordered_at) AS m FROM shop_orders o
+           JOIN customers c ON c.customer_id = o.customer_id
+           WHERE coalesce(lower(trim(o.status)) = 'cancelled', false) = false),
+f AS (SELECT customer_id, min(m) AS cohort FROM p GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT strftime(f.cohort, '%Y-%m') AS cohort_month, datediff('month', f.cohort, p.m)::INTEGER AS months_since,
+       count(*) AS customers, any_value(s.cohort_size) AS cohort_size, count(*) / any_value(s.cohort_size) AS retention
+FROM p JOIN f ON f.customer_id = p.customer_id JOIN s ON s.cohort = f.cohort GROUP BY 1, 2
+"""

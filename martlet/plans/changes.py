@@ -120,7 +120,8 @@ WHERE w.op IS NULL OR w.op <> 'delete'
 
 def scd2_customer_history(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Type 2 customer dimension built from the customers table and the change
-    feed, merged into the stored history (closed versions are append-only)."""
+    feed, merged into the stored history (closed versions are only rewritten
+    when a late change corrects them)."""
     shop = shop_tables(spark, data)
     changes = cdc.normalized_changes(shop.customer_changes)
     history = cdc.scd2_history(shop.customers, changes, "customer_id", CUSTOMER_ATTRS, "change_id", "changed_at")
@@ -130,24 +131,74 @@ def scd2_customer_history(spark: SparkSession, data: Data, target: str | None =
 
 
 def merge_history(store: TableStore, history: DataFrame, key: str) -> None:
-    """Merge a type 2 history into ``store``: closed versions not yet stored are
-    appended (stored closed versions are never rewritten); the small table of
-    current versions is replaced. A rerun with the same history adds nothing."""
-    closed = history.filter(~F.col("is_current"))
-    if store.exists("history_closed"):
-        stored = store.read("history_closed").select(key, "version")
-        closed = closed.join(stored, [key, "version"], "left_anti")
-        if not closed.isEmpty():
-            store.append("history_closed", closed)
-    else:
+    """Merge the whole type 2 history of some keys into ``store``.
+
+    Closed versions not yet stored are appended. Only where a late change
+    corrects versions that are stored already are closed versions written anew;
+    keys that ``history`` lacks keep theirs. A rerun with the same history adds
+    nothing, and several runs leave what a single one would.
+    """
+    store.replace("history_run", history)
+    history = store.read("history_run")
+    closed, current = history.filter(~F.col("is_current")), history.filter(F.col("is_current"))
+    keys = history.select(key).distinct()
+    if not store.exists("history_closed"):
         store.replace("history_closed", closed)
-    store.replace("history_current", history.filter(F.col("is_current")))
+        store.replace("history_current", current)
+        return
+    stored = store.read("history_closed")
+    corrected = stored.join(keys, key, "left_semi").subtract(closed)
+    if not corrected.isEmpty():
+        store.replace("history_closed", stored.join(keys, key, "left_anti").unionByName(closed))
+    else:
+        added = closed.subtract(stored)
+        if not added.isEmpty():
+            store.append("history_closed", added)
+    store.replace("history_current", store.read("history_current").join(keys, key, "left_anti").unionByName(current))
 
 
 def read_history(store: TableStore) -> DataFrame:
     return store.read("history_closed").unionByName(store.read("history_current"))
 
 
+PRODUCT_ATTRS = ["category_id", "unit_price"]
+
+
+def scd2_dim_product_history(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
+    """Type 2 product dimension: one version per distinct category and list
+    price of each product, so that a sale can be reported at the price and in
+    the category of its time. Merged into the stored history like the
+    customers'; category names are looked up when it is read."""
+    shop = shop_tables(spark, data)
+    changes = cdc.normalized_changes(shop.table("product_changes"))
+    history = cdc.scd2_history(shop.products, changes, "product_id", PRODUCT_ATTRS, "change_id", "changed_at")
+    store = TableStore(spark, target or new_work_dir(spark, "product-history"))
+    merge_history(store, history, "product_id")
+    names = shop.categories.select("category_id", F.col("name").alias("category_name"))
+    return (read_history(store).join(names, "category_id", "left")
+            .select(F.col("product_id").alias("product_key"), "version", "category_id", "category_name", "unit_price",
+                    "valid_from", "valid_to", "is_current"))
+
+
+#: Versions are the events that change a product's state; each ends at the next such event.
+SCD2_DIM_PRODUCT_HISTORY_SQL = """
+WITH ev AS (
+  SELECT product_id, category_id, unit_price, 'insert' AS op, NULL::TIMESTAMP AS at, -1 AS seq FROM products
+  UNION ALL
+  SELECT DISTINCT product_id, category_id, unit_price, lower(trim(op)), changed_at, change_id FROM product_changes),
+s AS (SELECT *, lag(op) OVER w AS op0, lag(category_id) OVER w AS category0, lag(unit_price) OVER w AS price0
+      FROM ev WINDOW w AS (PARTITION BY product_id ORDER BY at NULLS FIRST, seq)),
+b AS (SELECT * FROM s WHERE CASE WHEN op = 'delete' THEN coalesce(op0, 'delete') <> 'delete'
+        ELSE coalesce(op0, 'delete') = 'delete' OR category_id IS DISTINCT FROM category0
+             OR unit_price IS DISTINCT FROM price0 END),
+v AS (SELECT *, lead(at) OVER (PARTITION BY product_id ORDER BY at NULLS FIRST, seq) AS valid_to FROM b)
+SELECT product_id AS product_key,
+       row_number() OVER (PARTITION BY product_id ORDER BY at NULLS FIRST, seq)::INTEGER AS version,
+       v.category_id, c.name AS category_name, unit_price, at AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM v LEFT JOIN categories c ON c.category_id = v.category_id WHERE op <> 'delete'
+"""
+
+
 # --------------------------------------------------------------- audit trail
 
 
@@ -164,7 +215,7 @@ def status_audit_rows(orders: DataFrame, events: DataFrame) -> DataFrame:
     left_by = F.when(F.col("op").isin("insert", "update"), F.col("status"))
     ev = ev.withColumn("_after", left_by)
     seq = sequence_in_groups(ev, ["order_id"], ["event_id"], F.floor(F.col("event_id") / F.lit(1 << 20)),
-                             number="_n", previous={"_before": "_after"})
+                             number="_n", previous={"_before": "_after"}, keys_present=True)
     start = orders.select("order_id", F.col("status").alias("_initial"))
     seq = seq.join(start, "order_id", "left")
     prev = F.when(F.col("_n") == 1, F.col("_initial")).otherwise(F.col("_before"))

@@ -131,11 +131,13 @@ def dim_product_rows(batch: DataFrame, shop: ShopTables) -> DataFrame:
 
 def monthly_category_revenue(facts: DataFrame, dim_date: DataFrame, dim_product: DataFrame) -> DataFrame:
     """The star query: sales revenue per year, month and category name,
-    ordered by year, month number and falling revenue."""
-    return (facts.join(dim_date.select("date_key", "year", "month", "month_name"), "date_key")
+    ordered by year, month number and falling revenue. Facts are summed per day
+    and product first, so the best-selling product is small in the joins."""
+    daily = facts.groupBy("date_key", "product_key").agg(F.sum("revenue").alias("revenue"))
+    return (daily.join(dim_date.select("date_key", "year", "month", "month_name"), "date_key")
             .join(dim_product.select("product_key", "category_name"), "product_key")
             .groupBy(F.col("year").cast("int").alias("year"), "month", "month_name", "category_name")
-            .agg(F.sum("revenue").alias("revenue"))
+            .agg(F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
             .orderBy("year", "month", F.desc_nulls_last("revenue"), "category_name")
             .select("year", "month_name", "category_name", "revenue"))
 
@@ -302,7 +304,8 @@ def _merge_facts(wh: StarWarehouse, facts: DataFrame, id_range: tuple[int, int]
     sale_key, order and dimension keys stay. New facts get sale keys above the
     current maximum, increasing with the line id: the current maximum plus
     the line id's offset in the batch's ``id_range`` (lowest and highest line
-    id), so keys are unique across runs without numbering the batch. Returns
+    id), so keys are unique across runs without numbering the batch. Only
+    stored facts within that range are compared with the batch. Returns
     the number of facts inserted or changed (None on a first load, where all
     are new)."""
     if not wh.store.exists("fact_sales"):
@@ -316,13 +319,14 @@ def _merge_facts(wh: StarWarehouse, facts: DataFrame, id_range: tuple[int, int]
     measures = ["quantity", "unit_price", "revenue"]
     # the current highest key, as a scalar subquery of the insert job
     top = current.agg(F.coalesce(F.max("sale_key"), F.lit(0))).scalar()
+    known = current if id_range is None else current.filter(F.col("order_item_id").between(*id_range))
     counts = _append_new_keys(
-        wh, "fact_sales", classify_upsert(current, facts, ["order_item_id"], measures),
+        wh, "fact_sales", classify_upsert(known, facts, ["order_item_id"], measures),
         lambda new: assign_surrogate_keys(new, "sale_key", ["order_item_id"], start=top, id_range=id_range,
                                           gapless=False).select(*S.FACT_SALES.fieldNames()))
     if counts["update"]:
         current = wh.table("fact_sales")
-        changed = classify_upsert(current, facts, ["order_item_id"], measures).filter(F.col("_action") == "update")
+        changed = classify_upsert(known, facts, ["order_item_id"], measures).filter(F.col("_action") == "update")
         wh.store.replace("fact_sales", upsert(current, changed.drop("_action"), ["order_item_id"], measures))
     return sum(counts.values())
 
@@ -516,48 +520,40 @@ def star_load_restart(spark: SparkSession, data: Data, warehouse: str | None = N
     return wh.table("fact_sales")
 
 
-def star_monthly_category_revenue(spark: SparkSession, data: Data, warehouse: str | None = None) -> DataFrame:
-    """Flagship star query: sales revenue per year, month and category.
+def star_tables(spark: SparkSession, data: Data, warehouse: str | None = None) -> dict[str, DataFrame]:
+    """The star's facts and dimensions: those loaded in ``warehouse``, or, without
+    one, those that a full load would write, derived when they are read.
 
-    With ``warehouse`` it reads a loaded star schema and runs the star join.
-    Without, it answers from the load's extract directly: every fact of a
-    full load carries its date and its product's category there, so the
-    same rows come out of one scan and one partial aggregation, without
-    building the dimensions first.
+    The derived dimensions also hold rows that no fact refers to.
     """
     if warehouse is not None:
         wh = StarWarehouse(spark, warehouse)
-        return monthly_category_revenue(wh.table("fact_sales"), wh.table("dim_date"), wh.table("dim_product"))
+        return {name: wh.table(name) for name in ("fact_sales", "dim_date", "dim_customer", "dim_product")}
     shop = shop_tables(spark, data)
-    # sale orders of existing customers, reduced to an integer month yyyyMM
-    orders = (shop.orders.filter(X.is_sale("status"))
-              .join(shop.customers.select("customer_id"), "customer_id", "left_semi")
-              .select("order_id", (F.year("ordered_at") * 100 + F.month("ordered_at")).alias("ym")))
-    # per line only integer keys and exact revenue; partial sums per (product, month)
-    per_product = (distinct_lines(shop).join(orders, "order_id")
-                   .groupBy("product_id", "ym").agg(F.sum(X.stored_revenue()).alias("revenue")))
-    categories = (shop.products.select("product_id", "category_id")
-                  .join(shop.categories.select("category_id", F.col("name").alias("category_name")), "category_id"))
-    monthly = (per_product.join(categories, "product_id").groupBy("ym", "category_name")
-               .agg(F.sum("revenue").cast("decimal(22,2)").alias("revenue")))
-    first_day = F.make_date((F.col("ym") / 100).cast("int"), (F.col("ym") % 100).cast("int"), F.lit(1))
-    return (monthly.orderBy("ym", F.desc_nulls_last("revenue"), "category_name")
-            .select((F.col("ym") / 100).cast("int").alias("year"), X.month_name(first_day).alias("month_name"),
-                    "category_name", "revenue"))
+    return {"fact_sales": fact_rows(extract_lines(shop)), "dim_date": dim_date_rows(shop.orders),
+            "dim_customer": customer_attributes(shop).withColumnRenamed("customer_id", "customer_key"),
+            "dim_product": product_attributes(shop).withColumnsRenamed(
+                {"product_id": "product_key", "product_name": "name"})}
+
+
+def star_monthly_category_revenue(spark: SparkSession, data: Data, warehouse: str | None = None) -> DataFrame:
+    """Flagship star query: sales revenue per year, month and category, from the
+    facts joined with the date and product dimensions."""
+    star = star_tables(spark, data, warehouse)
+    return monthly_category_revenue(star["fact_sales"], star["dim_date"], star["dim_product"])
 
 
 def star_customer_monthly_spend(spark: SparkSession, data: Data, warehouse: str | None = None) -> DataFrame:
-    """Sales spend and lines per customer and calendar month of the star's
-    facts: from a loaded warehouse when ``warehouse`` is given, else from the
-    facts a full load would write. Partial sums per (customer, month) absorb
-    the busiest customers before the shuffle."""
-    if warehouse is not None:
-        facts = StarWarehouse(spark, warehouse).table("fact_sales")
-    else:
-        facts = fact_rows(extract_lines(shop_tables(spark, data)))
-    return (facts.groupBy("customer_key", (F.col("date_key") / 10000).cast("int").alias("year"),
-                          ((F.col("date_key") / 100).cast("int") % 100).alias("month"))
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").cast("decimal(22,2)").alias("spend")))
+    """Sales spend and lines per customer and calendar month, from the facts
+    joined with the date and customer dimensions. Partial sums per customer and
+    day absorb the busiest customers before the joins."""
+    star = star_tables(spark, data, warehouse)
+    daily = star["fact_sales"].groupBy("customer_key", "date_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("spend"))
+    return (daily.join(star["dim_date"].select("date_key", "year", "month"), "date_key")
+            .join(star["dim_customer"].select("customer_key"), "customer_key")
+            .groupBy("customer_key", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+            .agg(F.sum("lines").alias("lines"), F.sum("spend").cast("decimal(22,2)").alias("spend")))
 
 
 STAR_CUSTOMER_MONTHLY_SPEND_SQL = """

@@ -103,7 +103,8 @@ def previous_order_lag(spark: SparkSession, data: Data) -> DataFrame:
     shop = shop_tables(spark, data)
     orders = shop.orders.select("order_id", "customer_id", "ordered_at")
     out = sequence_in_groups(orders, ["customer_id"], ["ordered_at", "order_id"],
-                             F.date_trunc("month", "ordered_at"), previous={"previous_ordered_at": "ordered_at"})
+                             F.date_trunc("month", "ordered_at"), previous={"previous_ordered_at": "ordered_at"},
+                             keys_present=True)
     return out.select("order_id", "customer_id", "ordered_at", "previous_ordered_at")
 
 
@@ -119,7 +120,7 @@ def order_sequence_number(spark: SparkSession, data: Data) -> DataFrame:
     shop = shop_tables(spark, data)
     orders = shop.orders.select("order_id", "customer_id", "ordered_at")
     out = sequence_in_groups(orders, ["customer_id"], ["ordered_at", "order_id"],
-                             F.date_trunc("month", "ordered_at"), number="order_number")
+                             F.date_trunc("month", "ordered_at"), number="order_number", keys_present=True)
     return out.select("order_id", "customer_id", "ordered_at", "order_number")
 
 

@@ -75,18 +75,15 @@ class TableStore:
         gen = max([g for g, _, _ in self._segments(name, committed=False)], default=0)
         self._write(df, f"{self.root}/{name}/g{gen + 1:06d}-s{0:06d}", partition_by)
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-               max_segments: int = 64) -> None:
-        """Add ``df``'s rows to the table (creating it when absent). A table
-        that has gathered ``max_segments`` segments is compacted afterwards."""
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Add ``df``'s rows to the table (creating it when absent). It costs what
+        ``df`` holds; call ``compact`` when many small segments have gathered."""
         gen, segments = self._current(name)
         if not segments:
             self.replace(name, df, partition_by)
             return
         nxt = max(s for g, s, _ in self._segments(name, committed=False) if g == gen) + 1
         self._write(df, f"{self.root}/{name}/g{gen:06d}-s{nxt:06d}", partition_by)
-        if len(segments) + 1 >= max_segments:
-            self.compact(name)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has gathered many appended segments as a single

@@ -7,6 +7,7 @@ from __future__ import annotations
 import pytest
 
 from martlet.plans import analytics as A
+from martlet.plans import changes as C
 from martlet.plans import windows as W
 from martlet.plans import warehouse as H
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -49,6 +50,9 @@ PAIRS = [
     (A.price_drift_by_product, A.PRICE_DRIFT_BY_PRODUCT_SQL),
     (A.country_monthly_sales, A.COUNTRY_MONTHLY_SALES_SQL),
     (A.order_status_summary, A.ORDER_STATUS_SUMMARY_SQL),
+    (A.products_bought_together, A.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (A.customer_cohort_retention, A.CUSTOMER_COHORT_RETENTION_SQL),
+    (C.scd2_dim_product_history, C.SCD2_DIM_PRODUCT_HISTORY_SQL),
     (W.running_daily_revenue, W.RUNNING_DAILY_REVENUE_SQL),
     (W.customer_spend_rank, W.CUSTOMER_SPEND_RANK_SQL),
     (W.top_customers_with_ties, W.TOP_CUSTOMERS_WITH_TIES_SQL),

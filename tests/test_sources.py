@@ -125,3 +125,22 @@ def test_bulk_load_counts(spark, folder, tmp_path):
     # tables are created only when absent: a second run writes nothing new
     again = bulk_load.validated_bulk_load(spark, folder, target=str(tmp_path))
     assert sorted(tuple(r) for r in again.collect()) == sorted(want)
+
+
+def test_jdbc_extract_only_reads_an_existing_database(spark, folder):
+    shop = ShopTables(spark, folder)
+    url = jdbc.private_shop_database(spark, shop)
+    empty = shop.with_table("order_items", shop.items.limit(0))
+    got = jdbc.jdbc_extract_increment(spark, empty, url=url, partitions=3)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(H.extract(shop, 0)))
+
+
+def test_jdbc_merge_changes_and_adds_facts(spark, folder):
+    facts = H.fact_rows(H.extract_lines(ShopTables(spark, folder))).select(*jdbc.FACT_COLUMNS)
+    url = jdbc.private_database_url()
+    corrected = facts.withColumn("quantity", F.col("quantity") + 1)
+    jdbc.merge_into_table(spark, facts.where("order_item_id % 2 = 0"), url, "sales")
+    jdbc.merge_into_table(spark, corrected, url, "sales")
+    got = jdbc.read_query(spark, url, "SELECT * FROM sales").select(*jdbc.FACT_COLUMNS)
+    assert sorted(map(tuple, got.select("order_item_id", "quantity").collect())) == sorted(
+        map(tuple, corrected.select("order_item_id", "quantity").collect()))

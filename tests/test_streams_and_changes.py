@@ -3,6 +3,7 @@ repeats and restarts; type 2 history matches a plain row-by-row replay."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -16,6 +17,7 @@ from martlet.sources.tables import ShopTables
 from martlet.streaming import audit_stream, cdc_stream, revenue_stream
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from tests.shop_rows import shop as shop_rows
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +131,17 @@ def test_scd2_merge_rerun_adds_nothing(spark, folder, tmp_path):
     n = first.count()
     again = C.scd2_customer_history(spark, shop, target=str(tmp_path))
     assert again.count() == n
+
+
+def test_scd2_in_two_runs_with_a_late_change_equals_one_run(spark, tmp_path):
+    # made up for the test: the change of February arrives after that of June
+    def change(change_id, country, at):
+        return (change_id, 1, "update", "Ada", "One", "ada@example.org", country, dt.datetime.fromisoformat(at))
+
+    early = [change(1, "Norway", "2024-01-01"), change(2, "Spain", "2024-06-01"), change(3, "Italy", "2024-07-01")]
+    every = [*early, change(4, "Chile", "2024-02-01")]
+    C.scd2_customer_history(spark, shop_rows(spark, customer_changes=early), target=str(tmp_path / "two"))
+    two = C.scd2_customer_history(spark, shop_rows(spark, customer_changes=every), target=str(tmp_path / "two"))
+    one = C.scd2_customer_history(spark, shop_rows(spark, customer_changes=every), target=str(tmp_path / "one"))
+    assert_same_rows(rows_of_spark(two), rows_of_spark(one))
+    assert two.filter("customer_id = 1 AND valid_to <= valid_from").isEmpty()
