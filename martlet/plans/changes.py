@@ -183,18 +183,18 @@ def scd2_dim_product_history(spark: SparkSession, data: Data, target: str | None
 #: Versions are the events that change a product's state; each ends at the next such event.
 SCD2_DIM_PRODUCT_HISTORY_SQL = """
 WITH ev AS (
-  SELECT product_id, category_id, unit_price, 'insert' AS op, NULL::TIMESTAMP AS at, -1 AS seq FROM products
+  SELECT product_id, category_id, unit_price, 'insert' AS op, NULL::TIMESTAMP AS since, -1 AS seq FROM products
   UNION ALL
   SELECT DISTINCT product_id, category_id, unit_price, lower(trim(op)), changed_at, change_id FROM product_changes),
 s AS (SELECT *, lag(op) OVER w AS op0, lag(category_id) OVER w AS category0, lag(unit_price) OVER w AS price0
-      FROM ev WINDOW w AS (PARTITION BY product_id ORDER BY at NULLS FIRST, seq)),
+      FROM ev WINDOW w AS (PARTITION BY product_id ORDER BY since NULLS FIRST, seq)),
 b AS (SELECT * FROM s WHERE CASE WHEN op = 'delete' THEN coalesce(op0, 'delete') <> 'delete'
         ELSE coalesce(op0, 'delete') = 'delete' OR category_id IS DISTINCT FROM category0
              OR unit_price IS DISTINCT FROM price0 END),
-v AS (SELECT *, lead(at) OVER (PARTITION BY product_id ORDER BY at NULLS FIRST, seq) AS valid_to FROM b)
+v AS (SELECT *, lead(since) OVER (PARTITION BY product_id ORDER BY since NULLS FIRST, seq) AS valid_to FROM b)
 SELECT product_id AS product_key,
-       row_number() OVER (PARTITION BY product_id ORDER BY at NULLS FIRST, seq)::INTEGER AS version,
-       v.category_id, c.name AS category_name, unit_price, at AS valid_from, valid_to, valid_to IS NULL AS is_current
+       row_number() OVER (PARTITION BY product_id ORDER BY since NULLS FIRST, seq)::INTEGER AS version,
+       v.category_id, c.name AS category_name, unit_price, since AS valid_from, valid_to, valid_to IS NULL AS is_current
 FROM v LEFT JOIN categories c ON c.category_id = v.category_id WHERE op <> 'delete'
 """
 

@@ -15,7 +15,7 @@ from collections import Counter
 
 import duckdb
 
-SHOP_TABLES = ("categories", "products", "customers", "shop_orders", "order_items", "order_events",
+SHOP_TABLES = ("categories", "products", "customers", "shop_orders", "order_items", "order_events", "product_changes",
                "customer_changes", "etl_control")
 
 
