@@ -1,15 +1,18 @@
 """Near-duplicate vectors by NN-descent.
 
-A neighbour graph starts from groups that random hyperplanes form and is refined
-by comparing the neighbours of each vector with each other. Neighbour lists that
-hold nothing but links are enlarged. The links found join vectors into
-components, an exact search with a sample of vectors audits how many links they
-cover, and the links of each vector are then counted exactly in its component.
+Equal vectors are searched as one. A neighbour graph starts from groups that
+random hyperplanes form and is refined by comparing the neighbours of each vector
+with each other. The links found join vectors into components, and the search
+goes on for neighbours outside each vector's own component, so that close copies
+never hide a link to others, until it finds no more links. An exact search with a
+sample of vectors audits how many links the components cover, and the links of
+each vector are then counted exactly in its component.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,6 @@ from martlet.llm.groups import whole_groups
 from martlet.llm.tables import read_table, stored
 
 NEIGHBOURS = 8
-#: Links that a saturated neighbour list may hold.
-ENLARGED = 32
 TABLES = 8  # groupings by random hyperplanes
 CELL = 64  # vectors in a group, about
 BLOCK = 512  # vectors compared at once; larger groups are split
@@ -30,6 +31,8 @@ AUDIT_QUERIES = 1024
 RECALL = 0.99
 MAX_ATTEMPTS = 5
 TABLE_BYTES = 8 << 20
+#: A search goes on while more than this share of all vectors gain their first link in a step.
+SETTLED = 0.001
 GRAPH = "vec_id long, other long, cosine double"
 
 
@@ -58,19 +61,21 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _compare(keys: tuple[str, ...], limit: int):
-    """For each group of vectors, the nearest `limit` others of every vector."""
+    """For each group of vectors, the nearest `limit` of every vector that belong to other components."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, keys, TABLE_BYTES):
-            ids = np.asarray(table.column("vec_id"))
+            ids, part = (np.asarray(table.column(c)) for c in ("vec_id", "part"))
             found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
             for a, b in zip(bounds, bounds[1:]):
                 rows = matrix(table.column("vector").slice(a, b - a))
                 cosine = rows @ rows.T
-                np.fill_diagonal(cosine, -2)
+                cosine[part[a:b, None] == part[None, a:b]] = -2
                 k = min(limit, b - a - 1)
                 if k:
                     near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-                    found.append((np.repeat(ids[a:b], k), ids[a:b][near].ravel(), np.take_along_axis(cosine, near, 1).ravel()))
+                    close = np.take_along_axis(cosine, near, 1).ravel()
+                    others = close > -2
+                    found.append((np.repeat(ids[a:b], k)[others], ids[a:b][near].ravel()[others], close[others]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["vec_id", "other", "cosine"])
     return compare
 
@@ -87,12 +92,11 @@ def _nearest(members: DataFrame, keys: list[str], limit: int) -> DataFrame:
     return members.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare(tuple(keys), limit), GRAPH)
 
 
-def _trimmed(graph: DataFrame, threshold: float) -> DataFrame:
-    """The nearest neighbours of each vector; a list full of links is enlarged."""
-    place = F.row_number().over(Window.partitionBy("vec_id").orderBy(F.desc("cosine"), "other"))
-    return (graph.where("vec_id != other").groupBy("vec_id", "other").agg(F.max("cosine").alias("cosine"))
-            .withColumn("place", place)
-            .where((F.col("place") <= NEIGHBOURS) | ((F.col("cosine") >= threshold) & (F.col("place") <= ENLARGED))).drop("place"))
+def _trimmed(graph: DataFrame) -> DataFrame:
+    """The nearest neighbours of each vector within its component (`own`), and as many outside."""
+    place = F.row_number().over(Window.partitionBy("vec_id", "own").orderBy(F.desc("cosine"), "other"))
+    return (graph.groupBy("vec_id", "other").agg(F.max("cosine").alias("cosine"), F.max("own").alias("own"))
+            .withColumn("place", place).where(F.col("place") <= NEIGHBOURS).drop("place"))
 
 
 def initial_graph(rows: DataFrame, seed: int) -> DataFrame:
@@ -115,7 +119,7 @@ def initial_graph(rows: DataFrame, seed: int) -> DataFrame:
 
     keys = ["space", "projection", "cell"]
     members = _sliced(rows.mapInArrow(cells, "vec_id long, space long, projection int, cell long"), keys, BLOCK)
-    return _nearest(members.join(rows.drop("space"), "vec_id"), keys, NEIGHBOURS)
+    return _nearest(members.join(rows.select("vec_id", "part", "vector"), "vec_id"), keys, NEIGHBOURS)
 
 
 def descend(graph: DataFrame, rows: DataFrame) -> DataFrame:
@@ -123,7 +127,35 @@ def descend(graph: DataFrame, rows: DataFrame) -> DataFrame:
     near = graph.select(F.col("vec_id").alias("centre"), F.col("other").alias("vec_id"))
     members = near.union(graph.select("other", "vec_id")).union(graph.select("vec_id", "vec_id")).distinct()
     members = _sliced(members, ["centre"], BLOCK)
-    return _nearest(members.join(rows.drop("space"), "vec_id"), ["centre"], NEIGHBOURS)
+    return _nearest(members.join(rows.select("vec_id", "part", "vector"), "vec_id"), ["centre"], NEIGHBOURS)
+
+
+def search(rows: DataFrame, graph: DataFrame | None, threshold: float, seed: int) -> DataFrame:
+    """Refine `graph`, and new neighbours by random hyperplanes, until few vectors gain a first link outside their component."""
+    start = initial_graph(rows, seed).withColumn("own", F.lit(False))
+    graph = stored(_trimmed(start if graph is None else start.unionByName(graph)), "neighbours")
+    first_link = F.countDistinct(F.when(~F.col("own") & (F.col("cosine") >= threshold), F.col("vec_id")))
+    size, found = rows.count(), graph.agg(first_link).first()[0]
+    while True:
+        before = found
+        graph = stored(_trimmed(descend(graph, rows).withColumn("own", F.lit(False)).unionByName(graph)), "neighbours")
+        found = graph.agg(first_link).first()[0]
+        if found <= before + SETTLED * size:
+            return graph
+
+
+def joined(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """`rows` with the components (`part`) that the links (a, b) merge."""
+    groups = connected_components(links.union(rows.select("vec_id", "part")))
+    merged = rows.drop("part").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    return stored(merged.withColumn("part", F.coalesce("component", "vec_id")).drop("component"), "vectors")
+
+
+def relabelled(graph: DataFrame, rows: DataFrame) -> DataFrame:
+    """`graph` with `own` by the present components."""
+    return (graph.drop("own").join(rows.selectExpr("vec_id", "part AS a"), "vec_id")
+            .join(rows.selectExpr("vec_id AS other", "part AS b"), "other")
+            .select("vec_id", "other", "cosine", (F.col("a") == F.col("b")).alias("own")))
 
 
 def audit(rows: DataFrame, groups: DataFrame, threshold: float) -> float:
@@ -148,30 +180,31 @@ def audit(rows: DataFrame, groups: DataFrame, threshold: float) -> float:
     return found.agg(F.avg(F.coalesce(F.col("left") == F.col("right"), F.lit(False)).cast("int"))).first()[0] or 1.0
 
 
-def count_links(rows: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """(vec_id, n_links): exact numbers of links within each component, in blocks of vectors."""
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (groups.join(sizes, "component").withColumnRenamed("node", "vec_id").join(rows, "vec_id")
+def count_links(rows: DataFrame, threshold: float) -> DataFrame:
+    """(vec_id, n): exact numbers of links to other vectors of the same component, each as often as it has copies."""
+    sizes = (rows.groupBy("part").agg(F.count("*").alias("size")).where("size > 1")
+             .select("part", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
+    members = (rows.join(sizes, "part")
                .withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    keys = ("component", "low", "high")
+    keys = ("part", "low", "high")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, keys, TABLE_BYTES):
             links = np.zeros(table.num_rows, np.int64)
-            block, low, high = (np.asarray(table.column(c)) for c in ("block", "low", "high"))
+            block, low, high, copies = (np.asarray(table.column(c)) for c in ("block", "low", "high", "copies"))
             for a, b in zip(bounds, bounds[1:]):
                 unit = matrix(table.column("vector").slice(a, b - a))
                 near = unit @ unit.T >= threshold
                 np.fill_diagonal(near, False)
                 if low[a] != high[a]:  # links within a block count where it meets itself
                     near &= block[a:b, None] != block[None, a:b]
-                links[a:b] = near.sum(1)
+                links[a:b] = near @ copies[a:b]
             yield pa.RecordBatch.from_arrays([table.column("vec_id").combine_chunks(), pa.array(links)], names=["vec_id", "n"])
 
-    return (members.select(*keys, "block", "vec_id", "vector").repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(count, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n_links")))
+    return (members.select(*keys, "block", "copies", "vec_id", "vector").repartition(*keys).sortWithinPartitions(*keys)
+            .mapInArrow(count_blocks, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n")))
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
@@ -183,24 +216,28 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     non-finite component link with nothing. Other columns are ignored; vec_id
     must be unique.
     """
-    rows = stored(points(vectors), "vectors")
-    graph, groups = None, None
-    for attempt in range(MAX_ATTEMPTS):
-        start = initial_graph(rows, attempt)
-        graph = stored(_trimmed(start if graph is None else start.union(graph), threshold), "neighbours")
-        links, before = graph.where(F.col("cosine") >= threshold), -1
-        while (found := links.count()) > before * 1.001:
-            before = found
-            graph = stored(_trimmed(descend(graph, rows).union(graph), threshold), "neighbours")
-            links = graph.where(F.col("cosine") >= threshold)
-        groups = connected_components(links.selectExpr("vec_id AS a", "other AS b"))
-        if audit(rows, groups, threshold) >= RECALL:
-            break
-    linked = groups.join(count_links(rows, groups, threshold).withColumnRenamed("vec_id", "node"), "node")
-    return vectors.select("vec_id").join(linked.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
+    usable = stored(points(vectors), "vectors")
+    rows = stored(usable.groupBy("space", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+                  .withColumn("part", F.col("vec_id")), "vectors")
+    graph, audits = None, 0
+    for attempt in count():
+        graph = search(rows, graph, threshold, attempt)
+        links = graph.where(~F.col("own") & (F.col("cosine") >= threshold)).selectExpr("vec_id AS a", "other AS b")
+        if links.isEmpty():
+            audits += 1
+            if audits == MAX_ATTEMPTS or audit(rows, rows.selectExpr("vec_id AS node", "part AS component"), threshold) >= RECALL:
+                break
+        else:
+            rows = joined(rows, links)
+            graph = relabelled(graph, rows)
+    counted = rows.join(count_links(rows, threshold), "vec_id", "left").withColumn(
+        "n_links", F.coalesce("n", F.lit(0)) + F.col("copies") - 1)
+    copied = usable.join(counted.where("copies > 1").drop("vec_id"), ["space", "vector"])
+    linked = counted.where("copies = 1").select("vec_id", "n_links", "part").union(copied.select("vec_id", "n_links", "part"))
+    return vectors.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"),
-        (F.coalesce("component", "vec_id") == F.col("vec_id")).alias("kept"))
+        F.coalesce("part", "vec_id").alias("component_id"),
+        (F.coalesce("part", "vec_id") == F.col("vec_id")).alias("kept"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, data: str) -> DataFrame:

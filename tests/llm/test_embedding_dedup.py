@@ -46,3 +46,16 @@ def test_matches_brute_force(spark, monkeypatch):
     got = {r[0]: tuple(r[1:]) for r in near_duplicate_vectors(vectors).collect()}
     assert got == brute(rows, 0.93)
     assert near_duplicate_vectors(vectors.limit(0)).collect() == []
+
+
+def test_groups_of_close_copies_link_to_each_other(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "AUDIT_QUERIES", 1)
+    rng = np.random.default_rng(5)
+    rows = []
+    for label, jitter in enumerate([0.0, 0.001]):  # equal vectors, and nearly equal ones
+        for angle in (0.0, 0.33, 0.66):  # neighbouring groups have a cosine of 0.946
+            centre = np.r_[np.cos(angle), np.sin(angle), np.zeros(14)]
+            rows += [((centre + rng.normal(size=16) * jitter).tolist(), label) for _ in range(40)]
+    rows = [(i, v, label) for i, (v, label) in enumerate(rows)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(3)
+    assert {r[0]: tuple(r[1:]) for r in near_duplicate_vectors(vectors).collect()} == brute(rows, 0.93)
