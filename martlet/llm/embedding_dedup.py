@@ -4,9 +4,9 @@ Equal vectors are searched as one. A neighbour graph starts from groups that
 random hyperplanes form and is refined by comparing the neighbours of each vector
 with each other. The links found join vectors into components, and the search
 goes on for neighbours outside each vector's own component, so that close copies
-never hide a link to others, until it finds no more links. An exact search with a
-sample of vectors audits how many links the components cover, and the links of
-each vector are then counted exactly in its component.
+never hide a link to others. It ends when it finds no more links and an exact
+search with a sample of vectors finds none either. The links of each vector are
+then counted exactly in its component.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ TABLES = 8  # groupings by random hyperplanes
 CELL = 64  # vectors in a group, about
 BLOCK = 512  # vectors compared at once; larger groups are split
 AUDIT_QUERIES = 1024
-RECALL = 0.99
-MAX_ATTEMPTS = 5
 TABLE_BYTES = 8 << 20
 #: A search goes on while more than this share of all vectors gain their first link in a step.
 SETTLED = 0.001
@@ -158,26 +156,24 @@ def relabelled(graph: DataFrame, rows: DataFrame) -> DataFrame:
             .select("vec_id", "other", "cosine", (F.col("a") == F.col("b")).alias("own")))
 
 
-def audit(rows: DataFrame, groups: DataFrame, threshold: float) -> float:
-    """The share of a sample's links, found by exact search over all vectors, that lie within a component."""
-    sample = rows.orderBy(F.xxhash64("vec_id", F.lit(1)), "vec_id").limit(AUDIT_QUERIES).toArrow()
+def missed_links(rows: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """Links (a, b) between components that an exact search over all vectors finds for a sample of them."""
+    sample = (rows.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(AUDIT_QUERIES)
+              .select("vec_id", "space", "part", "vector").toArrow())
     queries = rows.sparkSession.sparkContext.broadcast(sample)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, spaces = (np.asarray(queries.value.column(c)) for c in ("vec_id", "space"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, spaces, parts = (np.asarray(queries.value.column(c)) for c in ("vec_id", "space", "part"))
         for batch in batches:
-            here = np.asarray(batch.column("space"))
+            here, part = np.asarray(batch.column("space")), np.asarray(batch.column("part"))
             for space in np.intersect1d(here, spaces):
                 a, b = np.flatnonzero(spaces == space), np.flatnonzero(here == space)
                 cosine = matrix(queries.value.column("vector").take(pa.array(a))) @ matrix(batch.column("vector").take(pa.array(b))).T
-                left, right = np.nonzero(cosine >= threshold)
+                left, right = np.nonzero((cosine >= threshold) & (parts[a, None] != part[None, b]))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a[left]]), batch.column("vec_id").take(pa.array(b[right]))],
                                                  names=["a", "b"])
 
-    links = rows.mapInArrow(search, "a long, b long").where("a != b")
-    found = (links.join(groups.selectExpr("node AS a", "component AS left"), "a", "left")
-             .join(groups.selectExpr("node AS b", "component AS right"), "b", "left"))
-    return found.agg(F.avg(F.coalesce(F.col("left") == F.col("right"), F.lit(False)).cast("int"))).first()[0] or 1.0
+    return rows.select("vec_id", "space", "part", "vector").mapInArrow(compare, "a long, b long")
 
 
 def count_links(rows: DataFrame, threshold: float) -> DataFrame:
@@ -219,17 +215,16 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     usable = stored(points(vectors), "vectors")
     rows = stored(usable.groupBy("space", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
                   .withColumn("part", F.col("vec_id")), "vectors")
-    graph, audits = None, 0
+    graph = None
     for attempt in count():
         graph = search(rows, graph, threshold, attempt)
         links = graph.where(~F.col("own") & (F.col("cosine") >= threshold)).selectExpr("vec_id AS a", "other AS b")
         if links.isEmpty():
-            audits += 1
-            if audits == MAX_ATTEMPTS or audit(rows, rows.selectExpr("vec_id AS node", "part AS component"), threshold) >= RECALL:
+            links = stored(missed_links(rows, threshold, attempt), "links")
+            if links.isEmpty():
                 break
-        else:
-            rows = joined(rows, links)
-            graph = relabelled(graph, rows)
+        rows = joined(rows, links)
+        graph = relabelled(graph, rows)
     counted = rows.join(count_links(rows, threshold), "vec_id", "left").withColumn(
         "n_links", F.coalesce("n", F.lit(0)) + F.col("copies") - 1)
     copied = usable.join(counted.where("copies > 1").drop("vec_id"), ["space", "vector"])

@@ -59,3 +59,15 @@ def test_groups_of_close_copies_link_to_each_other(spark, monkeypatch):
     rows = [(i, v, label) for i, (v, label) in enumerate(rows)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(3)
     assert {r[0]: tuple(r[1:]) for r in near_duplicate_vectors(vectors).collect()} == brute(rows, 0.93)
+
+
+def test_a_large_group_does_not_hide_missed_pairs(spark, monkeypatch):
+    def only_the_group(rows, seed, whole=embedding_dedup.initial_graph):
+        return whole(rows.where("vec_id < 300"), seed)
+
+    monkeypatch.setattr(embedding_dedup, "initial_graph", only_the_group)
+    rng = np.random.default_rng(6)
+    centres = [rng.normal(size=16)] * 300 + [c for c in rng.normal(size=(20, 16)) for _ in range(2)]
+    rows = [(i, (c + rng.normal(size=16) * 0.01).tolist(), 1) for i, c in enumerate(centres)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(3)
+    assert {r[0]: tuple(r[1:]) for r in near_duplicate_vectors(vectors).collect()} == brute(rows, 0.93)
