@@ -127,8 +127,10 @@ OUTPUTS = {
 def encode_documents(docs: DataFrame, tokenizer_file: str, outputs: tuple[str, ...] = ("ids", "decoded")) -> DataFrame:
     """(doc_id, n_tokens, *outputs) for every document: the ids of the whole text, and the text they decode to.
 
-    Ids and text equal those of the tokenizers library for the whole text
-    without special tokens added. The outputs ids_sha256 and decoded_sha256 are
+    With a tokenizer that splits at white space, ids and text equal those of the
+    tokenizers library for the whole text without special tokens added. With
+    others, joins between words that look alike are taken to behave like the
+    first one checked, so ids can differ there. The outputs ids_sha256 and decoded_sha256 are
     hashes of the ids as little-endian 32-bit integers and of the UTF-8 text. A
     null or empty text has no ids and decodes to an empty text. Other columns
     are ignored.
