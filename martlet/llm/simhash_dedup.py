@@ -10,6 +10,7 @@ sum exceeds the limit, so it finds exactly the fingerprints within that limit.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.components import connected_components, forest
+from martlet.llm.groups import whole_groups
 from martlet.llm.spans import small_batches
 from martlet.llm.tables import read_table, stored, texts
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 FAN_OUT = 16
-#: Fingerprints of one range of the Gray order, which one task indexes and searches.
-RANGE_SIZE = 16_384
+#: The most fingerprints that share a block and are still indexed together.
+CROWD = 65_536
+#: Bytes of sorted fingerprints that are indexed at once; only a larger block makes it more.
+TABLE_BYTES = 1 << 20
 QUERY_BLOCK = 512
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: A run of bits: the lowest, and how many.
+Piece = tuple[int, int]
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -59,9 +65,9 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return texts(docs).mapInArrow(simhash, "doc_id long, fingerprint long")
 
 
-def gray_rank(column: str) -> F.Column:
+def gray_rank(value: F.Column) -> F.Column:
     """The place of a 64-bit value in the reflected Gray code, as a signed number in the same order."""
-    rank = F.col(column)
+    rank = value
     for shift in (1, 2, 4, 8, 16, 32):
         rank = rank.bitwiseXOR(F.shiftrightunsigned(rank, shift))
     return rank.bitwiseXOR(F.lit(-2**63).cast("long"))
@@ -105,58 +111,74 @@ class GrayIndex:
             yield query + block, node
 
 
+def cut(pieces: list[Piece], parts: int) -> list[list[Piece]]:
+    """The bits of `pieces`, in `parts` lists of nearly equal size."""
+    total = sum(width for _, width in pieces)
+    found: list[list[Piece]] = [[] for _ in range(parts)]
+    done = part = 0
+    for low, width in pieces:
+        while width:
+            while done * parts >= (part + 1) * total:
+                part += 1
+            take = min(width, -(-(part + 1) * total // parts) - done)
+            found[part].append((low + width - take, take))
+            width -= take
+            done += take
+    return found
+
+
+def gray_order(front: list[Piece], rest: list[Piece]) -> tuple[F.Column, F.Column]:
+    """The front bits of a fingerprint as a number, and its rank in the Gray order that has them first."""
+    value, top = F.lit(0).cast("long"), 64
+    for low, width in front + rest:
+        top -= width
+        piece = F.shiftleft(F.shiftrightunsigned("fingerprint", low), 64 - width)
+        value = value.bitwiseOR(F.shiftrightunsigned(piece, 64 - width - top))
+    return F.shiftrightunsigned(value, 64 - sum(width for _, width in front)), gray_rank(value)
+
+
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that join the nodes of (fingerprint, node) within `max_bits` bits of each other.
 
     Fingerprints must be distinct. Only enough links to join each group are
-    returned, not all pairs. The driver holds one row for each range of
-    RANGE_SIZE fingerprints: the upper nodes of the index.
+    returned, not all pairs. The bits are cut into `max_bits` + 1 blocks, in one
+    of which two near fingerprints must agree. So each fingerprint goes to that
+    many Gray orders, each with another block in front, and is compared with those
+    that share the block. Where more than CROWD share one, the remaining bits are
+    cut again in the same way, until so few remain that no crowd is possible.
     """
-    ranked = prints.withColumn("rank", gray_rank("fingerprint"))
-    ranges = max(1, -(-prints.count() // RANGE_SIZE))
-    shares = [i / ranges for i in range(1, ranges)] or [0.5]
-    bounds = np.array(ranked.agg(F.percentile_approx("rank", shares, 100 * ranges)).first()[0] or [], np.int64)[:ranges - 1]
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = np.searchsorted(bounds, np.asarray(batch.column("rank"))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place)], names=[*batch.schema.names, "range"])
-
-    ordered = stored(ranked.select("fingerprint", "node", "rank").mapInArrow(
-        assign, "fingerprint long, node long, rank long, range int"), "gray-order")
-    nodes = ordered.groupBy("range").agg(
-        F.min("rank").alias("rank"), F.expr("bit_and(fingerprint)").alias("all"),
-        F.expr("bit_or(fingerprint)").alias("any")).orderBy("rank").toPandas()
-    name = nodes["range"].to_numpy()
-    every, some = (nodes[c].to_numpy(np.int64).view(np.uint64) for c in ("all", "any"))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        upper = GrayIndex(every, ~(every ^ some))
-        for batch in batches:
-            prints_here = np.asarray(batch.column("fingerprint")).view(np.uint64)
-            home = np.asarray(batch.column("range"))
-            for query, leaf in upper.search(prints_here, max_bits):
-                # two ranges meet once: in the one with the smaller name
-                use = name[leaf] <= home[query]
-                query, to = query[use], name[leaf[use]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(to, pa.int32()), pa.array(to == home[query]),
-                     *(batch.column(c).take(pa.array(query)) for c in ("rank", "fingerprint", "node"))],
-                    names=["range", "member", "rank", "fingerprint", "node"])
-
-    def link(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("rank", "ascending")])
-        prints_here = np.asarray(rows.column("fingerprint")).view(np.uint64)
-        member = np.flatnonzero(np.asarray(rows.column("member")))
-        root = np.arange(len(prints_here))
-        for query, leaf in GrayIndex(prints_here[member]).search(prints_here, max_bits):
-            root = forest(query, member[leaf], root)
-        joined = np.flatnonzero(root != np.arange(len(root)))
-        node = np.asarray(rows.column("node"))
-        return pa.table({"a": node[joined], "b": node[root[joined]]})
-
-    return (ordered.mapInArrow(route, "range int, member boolean, rank long, fingerprint long, node long")
-            .groupBy("range").applyInArrow(link, "a long, b long"))
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, _ in whole_groups(batches, ("order", "prefix"), TABLE_BYTES):
+            here = np.asarray(table.column("fingerprint")).view(np.uint64)
+            node, root = np.asarray(table.column("node")), np.arange(len(here))
+            for query, leaf in GrayIndex(here).search(here, max_bits):
+                root = forest(query, leaf, root)
+            joined = np.flatnonzero(root != np.arange(len(root)))
+            yield pa.RecordBatch.from_arrays([pa.array(node[joined]), pa.array(node[root[joined]])], names=["a", "b"])
+
+    orders: list[tuple[list[Piece], list[Piece]]] = [([], [(0, 64)])]
+    rows, crowded, links = prints.withColumn("order", F.lit(0)), [0], []
+    while crowded:
+        cuts, parts = [], []
+        for i in crowded:
+            front, rest = orders[i]
+            blocks = cut(rest, max_bits + 1)
+            found = [(front + block, [p for other in blocks if other is not block for p in other]) for block in blocks]
+            places = []
+            for order, (prefix, rank) in enumerate((gray_order(*o) for o in found), len(cuts)):
+                places.append(F.struct(F.lit(order).alias("order"), prefix.alias("prefix"), rank.alias("rank")))
+            parts.append(rows.where(F.col("order") == i).select("fingerprint", "node", F.inline(F.array(*places))))
+            cuts += found
+        orders, rows = cuts, stored(reduce(DataFrame.union, parts), "gray-orders")
+        large = [i for i, (_, rest) in enumerate(orders) if 2 ** sum(width for _, width in rest) > CROWD]
+        crowds = stored(rows.where(F.col("order").isin(large)).groupBy("order", "prefix").count()
+                        .where(F.col("count") > CROWD).select("order", "prefix"), "crowded-blocks")
+        crowded = [r.order for r in crowds.select("order").distinct().collect()]
+        alone = rows.join(crowds, ["order", "prefix"], "left_anti") if crowded else rows
+        links.append(alone.repartition("order", "prefix").sortWithinPartitions("order", "prefix", "rank")
+                     .mapInArrow(link, "a long, b long"))
+        rows = rows.join(crowds, ["order", "prefix"], "left_semi")
+    return reduce(DataFrame.union, links)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
@@ -164,11 +186,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 
     Fingerprints link at `max_bits` or fewer differing bits; component_id is the
     smallest doc_id reachable. Texts without words (null, empty, blank) have
-    fingerprint zero and link like any other. Other columns are ignored.
+    fingerprint zero and link like any other. Each input row gives a row, also where
+    ids repeat. A row without id takes the group of its fingerprint's other rows, or
+    has a null component_id. Other columns are ignored.
     """
     found = stored(fingerprints(docs, shingle), "fingerprints")
     nodes = stored(found.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    groups = connected_components(near_links(nodes, max_bits))
+    groups = connected_components(near_links(nodes.where("node is not null"), max_bits))
     labels = nodes.join(groups, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return found.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")

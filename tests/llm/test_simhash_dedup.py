@@ -7,7 +7,7 @@ import xxhash
 
 from martlet.llm import simhash_dedup
 from martlet.llm.components import connected_components
-from martlet.llm.simhash_dedup import GrayIndex, near_duplicates
+from martlet.llm.simhash_dedup import GrayIndex, near_duplicates, near_links
 from tests.llm.rows import documents
 
 
@@ -35,7 +35,7 @@ def brute_components(prints, limit):
 
 
 def test_groups_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(simhash_dedup, "RANGE_SIZE", 40)
+    monkeypatch.setattr(simhash_dedup, "TABLE_BYTES", 1000)
     rng = random.Random(5)
     words = [f"Wört{i}" for i in range(500)]
     texts = [None, "", "one", "One", "two words", "\t\n", "three Words here"]
@@ -51,6 +51,26 @@ def test_groups_match_brute_force(spark, monkeypatch):
     assert near_duplicates(documents(spark, texts).limit(0)).collect() == []
 
 
+def test_crowded_blocks_are_cut_again(spark, monkeypatch):
+    """Many fingerprints around one centre share every block; with a small limit their other bits are cut, twice over."""
+    monkeypatch.setattr(simhash_dedup, "CROWD", 20)
+    rng = np.random.default_rng(4)
+    flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (300, 6), np.uint64), axis=1)
+    prints = np.unique(np.r_[np.uint64(2**63 + 12345) ^ flips[:200], flips[200:] * np.uint64(0x9E3779B97F4A7C15)])
+    table = spark.createDataFrame([(int(p), i) for i, p in enumerate(prints.view(np.int64))], "fingerprint long, node long")
+    for limit in (0, 2, 3):
+        links = near_links(table, limit).collect()
+        groups = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect()) if links else {}
+        assert [groups.get(i, i) for i in range(len(prints))] == brute_components(prints.tolist(), limit)
+
+
+def test_rows_that_repeat_or_have_no_id(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "other words than those"), (None, "a b c d"), (None, "only here and nowhere")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id is None, r.component_id is None) for r in got) == [
+        (False, False)] * 3 + [(True, False), (True, True)]
+
+
 def test_index_finds_exactly_the_near_patterns():
     rng = np.random.default_rng(1)
     centres = rng.integers(0, 2**64, 30, np.uint64)
