@@ -36,6 +36,8 @@ from martlet.operators.changes import assign_surrogate_keys, classify_upsert, up
 from martlet.operators.ranking import number_rows
 from martlet.plans.lines import distinct_lines
 from martlet.session import new_work_dir
+from martlet.sources.layout import access_paths, interleaved
+from martlet.sources.ranged import RangedTable
 from martlet.sources.store import TableStore
 from martlet.sources.tables import ShopTables, shop_tables
 
@@ -203,17 +205,37 @@ class LoadReport:
 
 
 class StarWarehouse:
-    """The star schema's tables, published through a ``TableStore``."""
+    """The star schema's tables.
+
+    Facts, customers and products are stored by ranges of their ids, so that a
+    change rewrites only the ranges it touches; facts are laid out for filters by
+    date, customer or product. All other tables are small or derived, and are
+    published through a ``TableStore``. ``fact_span`` and ``dim_span`` are the
+    ids of a range (the same for the life of a warehouse).
+    """
 
     TABLES = {"dim_date": S.DIM_DATE, "dim_customer": S.DIM_CUSTOMER, "dim_product": S.DIM_PRODUCT,
               "fact_sales": S.FACT_SALES, "etl_control": S.ETL_CONTROL.schema}
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fact_span: int = 1 << 24, dim_span: int = 1 << 22,
+                 row_group_bytes: int = 16 << 20):
         self.spark = spark
         self.root = root
         self.store = TableStore(spark, root)
+        self.ranged = {
+            "fact_sales": RangedTable(
+                spark, f"{root}/fact_sales", S.FACT_SALES, "order_item_id", fact_span,
+                layout=interleaved("date_key", "customer_key", "product_key"),
+                options=access_paths("customer_key", "product_key", row_group_bytes=row_group_bytes)),
+            "dim_customer": RangedTable(spark, f"{root}/dim_customer", S.DIM_CUSTOMER, "customer_key", dim_span),
+            "dim_product": RangedTable(spark, f"{root}/dim_product", S.DIM_PRODUCT, "product_key", dim_span)}
+
+    def exists(self, name: str) -> bool:
+        return self.ranged[name].exists() if name in self.ranged else self.store.exists(name)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.ranged:
+            return self.ranged[name].read()
         return self.store.read(name, self.TABLES.get(name))
 
     def has_control(self) -> bool:
@@ -269,68 +291,63 @@ def _merge_dimension(wh: StarWarehouse, name: str, rows: DataFrame, key: str,
                      attrs: list[str], now: Column) -> int:
     """Type 1 upsert of dimension rows; restamp ``loaded_at`` only on real change.
 
-    New keys are appended in one job that also counts the changed keys on the
-    way; only when some key changed is the merged table published as a new
-    generation (rare, and then the appended rows are part of it). Replaying a
-    batch appends nothing and changes nothing. Returns the number of rows
-    inserted or changed.
+    New keys are appended; ranges that hold a changed key are rewritten, all
+    others keep their files. Replaying a batch changes nothing. Returns the
+    number of rows inserted or changed.
     """
-    columns = [f.name for f in wh.TABLES[name].fields]
-    if not wh.store.exists(name):
+    table = wh.ranged[name]
+    if not table.exists():
         # first load: every row is new, nothing to compare against
-        counted = write_observed(rows.withColumn("loaded_at", now).select(*columns), {"n": F.count(F.lit(1))},
-                                 lambda d: wh.store.replace(name, d))
-        return int(counted["n"])
-    counts = _append_new_keys(wh, name, classify_upsert(wh.table(name), rows, [key], attrs),
-                              lambda new: new.withColumn("loaded_at", now).select(*columns))
+        return table.create(rows.withColumn("loaded_at", now))
+    delta, counts = _staged_delta(wh, name, classify_upsert(table.read(), rows, [key], attrs))
+    if counts["insert"]:
+        table.append(delta.filter(F.col("_action") == "insert").withColumn("loaded_at", now))
     if counts["update"]:
-        current = wh.table(name)
-        changed = classify_upsert(current, rows, [key], attrs).filter(F.col("_action") == "update")
-        wh.store.replace(name, upsert(current, changed.drop("_action"), [key], attrs, stamp="loaded_at", now=now))
-    return counts["insert"] + counts["update"]
+        changed = delta.filter(F.col("_action") == "update").drop("_action")
+        table.change(changed, lambda current: upsert(current, changed, [key], attrs, stamp="loaded_at", now=now))
+    return sum(counts.values())
 
 
-def _append_new_keys(wh: StarWarehouse, name: str, classified: DataFrame, shape) -> dict[str, int]:
-    """Append the rows classified 'insert' (passed through ``shape``) and
-    return the insert and update counts, both gathered by that one write."""
-    obs = Observation(f"m{uuid.uuid4().hex[:8]}")
-    observed = classified.observe(obs, *[c.alias(n) for n, c in _action_counts().items()])
-    wh.store.append(name, shape(observed.filter(F.col("_action") == "insert").drop("_action")))
-    return {k: int(v) for k, v in obs.get.items()}
+def _staged_delta(wh: StarWarehouse, name: str, classified: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The new and the changed rows of a classified upsert, written once, and how many each are."""
+    delta, counts = wh.stage_counted(classified.filter(F.col("_action") != "same"), f"{name}-delta", _action_counts())
+    return delta, {k: int(v) for k, v in counts.items()}
 
 
-def _merge_facts(wh: StarWarehouse, facts: DataFrame, id_range: tuple[int, int] | None = None) -> int | None:
+def _merge_facts(wh: StarWarehouse, facts: DataFrame, id_range: tuple[int, int]) -> int | None:
     """Upsert facts on ``order_item_id``: quantity, price and revenue change;
     sale_key, order and dimension keys stay. New facts get sale keys above the
     current maximum, increasing with the line id: the current maximum plus
     the line id's offset in the batch's ``id_range`` (lowest and highest line
     id), so keys are unique across runs without numbering the batch. Only
-    stored facts within that range are compared with the batch. Returns
-    the number of facts inserted or changed (None on a first load, where all
-    are new)."""
-    if not wh.store.exists("fact_sales"):
+    stored facts within that range are compared with the batch, and only ranges
+    with a changed fact are rewritten. Returns the number of facts inserted or
+    changed (None on a first load, where all are new)."""
+    table = wh.ranged["fact_sales"]
+    if not table.exists():
         # first load: every fact is new; keys from 1 up, in line id order,
-        # computed row by row from the line id (no shuffle of the facts)
-        keyed = assign_surrogate_keys(facts, "sale_key", ["order_item_id"], start=0, id_range=id_range,
-                                      gapless=False)
-        wh.store.replace("fact_sales", keyed.select(*S.FACT_SALES.fieldNames()))
+        # computed row by row from the line id
+        table.create(assign_surrogate_keys(facts, "sale_key", ["order_item_id"], start=0, id_range=id_range,
+                                           gapless=False), id_range)
         return None
-    current = wh.table("fact_sales")
     measures = ["quantity", "unit_price", "revenue"]
-    # the current highest key, as a scalar subquery of the insert job
-    top = current.agg(F.coalesce(F.max("sale_key"), F.lit(0))).scalar()
-    known = current if id_range is None else current.filter(F.col("order_item_id").between(*id_range))
-    counts = _append_new_keys(
-        wh, "fact_sales", classify_upsert(known, facts, ["order_item_id"], measures),
-        lambda new: assign_surrogate_keys(new, "sale_key", ["order_item_id"], start=top, id_range=id_range,
-                                          gapless=False).select(*S.FACT_SALES.fieldNames()))
+    delta, counts = _staged_delta(wh, "fact_sales", classify_upsert(
+        table.between(*id_range), facts, ["order_item_id"], measures))
+    if counts["insert"]:
+        new = delta.filter(F.col("_action") == "insert")
+        table.append(assign_surrogate_keys(new, "sale_key", ["order_item_id"], start=highest_sale_key(wh),
+                                           id_range=id_range, gapless=False), id_range)
     if counts["update"]:
-        current = wh.table("fact_sales")
-        changed = classify_upsert(known, facts, ["order_item_id"], measures).filter(F.col("_action") == "update")
-        wh.store.replace("fact_sales", upsert(current, changed.drop("_action"), ["order_item_id"], measures))
+        changed = delta.filter(F.col("_action") == "update").drop("_action")
+        table.change(changed, lambda current: upsert(current, changed, ["order_item_id"], measures))
     return sum(counts.values())
 
 
+def highest_sale_key(wh: StarWarehouse) -> Column:
+    """The highest sale key so far (0 without facts), as a scalar subquery of the job that uses it."""
+    return wh.table("fact_sales").agg(F.coalesce(F.max("sale_key"), F.lit(0))).scalar()
+
+
 def _write_mark(wh: StarWarehouse, mark: int, now: Column, seed: DataFrame | None = None,
                 job: str = SALES_JOB) -> None:
     """Upsert the job's mark into the job-state table (seeded on the first run);
@@ -418,7 +435,7 @@ def load_batch(wh: StarWarehouse, shop: ShopTables, batch: DataFrame, stamp: Col
     report.products = _merge_dimension(wh, "dim_product", dim_product_rows(batch, shop), "product_key",
                                        ["sku", "name", "category_name", "current_price"], stamp)
     done("dim_product")
-    id_range = (int(stats["low"]), int(stats["top"])) if stats["n"] else None
+    id_range = (int(stats["low"]), int(stats["top"])) if stats["n"] else (0, 0)
     changed = _merge_facts(wh, fact_rows(batch), id_range)
     report.facts = int(stats["sales"]) if changed is None else changed
     done("fact_sales")
@@ -576,7 +593,7 @@ def retract_cancelled(wh: StarWarehouse, orders: DataFrame) -> int:
     gone = facts.join(live, "order_id", "left_anti")
     removed = gone.count()
     if removed:
-        wh.store.replace("fact_sales", facts.join(live, "order_id", "left_semi"))
+        wh.ranged["fact_sales"].change(gone, lambda current: current.join(live, "order_id", "left_semi"))
     return removed
 
 

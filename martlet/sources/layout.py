@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.session import new_work_dir
 from martlet.sources.tables import ShopTables, shop_tables
@@ -31,6 +32,29 @@ def clustered_write(df: DataFrame, path: str, columns: Sequence[str], files: int
      .write.option("parquet.block.size", rows_per_group * 64).parquet(path))
 
 
+def interleaved(date_key: str, *keys: str, bits: int = 6) -> list[Column]:
+    """Sort columns that keep rows of near months and of the same classes of each key together.
+
+    The bits of the month and of each key's hash alternate (a Z-order), so a
+    part of the file holds few months and few values of every key. A filter on
+    the date then skips parts by their lowest and highest date, and a filter on
+    one key by their dictionaries or Bloom filters; no column has to come first.
+    """
+    month = F.floor(F.col(date_key) / 10000) * 12 + F.floor(F.col(date_key) / 100) % 100
+    places = [month.cast("long"), *[F.xxhash64(k) for k in keys]]
+    order = F.lit(0).cast("long")
+    for bit in reversed(range(bits)):
+        for place in places:
+            order = F.shiftleft(order, 1).bitwiseOR(F.shiftright(place, bit).bitwiseAND(F.lit(1).cast("long")))
+    return [F.floor(month / (1 << bits)), order, F.col(date_key)]
+
+
+def access_paths(*keys: str, row_group_bytes: int = 16 << 20) -> dict[str, str]:
+    """Parquet options for a table that is looked up by any of ``keys``: Bloom filters in small row groups."""
+    options = {"parquet.block.size": str(row_group_bytes), "parquet.bloom.filter.adaptive.enabled": "true"}
+    return options | {f"parquet.bloom.filter.enabled#{k}": "true" for k in keys}
+
+
 def bucket_by_order(spark: SparkSession, data: "str | ShopTables", target: str | None = None,
                     buckets: int | None = None, prefix: str | None = None) -> ShopTables:
     """Store order_items and shop_orders as catalog tables bucketed and sorted

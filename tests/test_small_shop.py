@@ -46,7 +46,7 @@ def test_load_from_mark_5_moves_only_the_mark(spark, tmp_path):
     wh = H.StarWarehouse(spark, str(tmp_path))
     report = H.load_increment(data, wh, mark=5)
     assert report.outcome == "all cancelled" and report.mark_after == 7
-    assert not wh.store.exists("fact_sales")
+    assert not wh.exists("fact_sales")
     assert wh.mark() == 7
 
 
