@@ -29,6 +29,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlet import schema as S
 from martlet.functions import expressions as X
@@ -94,13 +95,13 @@ def extract(shop: ShopTables, above: int | None = None) -> DataFrame:
                     "current_price", "category_name"))
 
 
-def fact_rows(batch: DataFrame) -> DataFrame:
+def fact_rows(batch: DataFrame, *more: str) -> DataFrame:
     """Facts of an extract, without surrogate key: non-cancelled lines with
-    date key and exact revenue."""
+    date key and exact revenue, and the columns ``more`` as they are."""
     return (batch.filter(X.is_sale("status"))
             .select("order_item_id", "order_id", X.date_key(X.date_of("ordered_at")).alias("date_key"),
                     F.col("customer_id").alias("customer_key"), F.col("product_id").alias("product_key"),
-                    "quantity", "unit_price", X.stored_revenue().alias("revenue")))
+                    "quantity", "unit_price", X.stored_revenue().alias("revenue"), *more))
 
 
 def dim_date_rows(batch: DataFrame) -> DataFrame:
@@ -218,13 +219,13 @@ class StarWarehouse:
               "fact_sales": S.FACT_SALES, "etl_control": S.ETL_CONTROL.schema}
 
     def __init__(self, spark: SparkSession, root: str, fact_span: int = 1 << 24, dim_span: int = 1 << 22,
-                 row_group_bytes: int = 16 << 20):
+                 row_group_bytes: int = 16 << 20, facts: T.StructType = S.FACT_SALES):
         self.spark = spark
         self.root = root
         self.store = TableStore(spark, root)
         self.ranged = {
             "fact_sales": RangedTable(
-                spark, f"{root}/fact_sales", S.FACT_SALES, "order_item_id", fact_span,
+                spark, f"{root}/fact_sales", facts, "order_item_id", fact_span,
                 layout=interleaved("date_key", "customer_key", "product_key"),
                 options=access_paths("customer_key", "product_key", row_group_bytes=row_group_bytes)),
             "dim_customer": RangedTable(spark, f"{root}/dim_customer", S.DIM_CUSTOMER, "customer_key", dim_span),
@@ -287,7 +288,7 @@ def _action_counts() -> dict[str, Column]:
             "update": F.count(F.when(F.col("_action") == "update", 1))}
 
 
-def _merge_dimension(wh: StarWarehouse, name: str, rows: DataFrame, key: str,
+def merge_dimension(wh: StarWarehouse, name: str, rows: DataFrame, key: str,
                      attrs: list[str], now: Column) -> int:
     """Type 1 upsert of dimension rows; restamp ``loaded_at`` only on real change.
 
@@ -314,9 +315,9 @@ def _staged_delta(wh: StarWarehouse, name: str, classified: DataFrame) -> tuple[
     return delta, {k: int(v) for k, v in counts.items()}
 
 
-def _merge_facts(wh: StarWarehouse, facts: DataFrame, id_range: tuple[int, int]) -> int | None:
-    """Upsert facts on ``order_item_id``: quantity, price and revenue change;
-    sale_key, order and dimension keys stay. New facts get sale keys above the
+def merge_facts(wh: StarWarehouse, facts: DataFrame, id_range: tuple[int, int]) -> int | None:
+    """Upsert facts on ``order_item_id``: quantity, price and revenue change (and
+    columns the warehouse has beyond the plain facts); sale_key, order and dimension keys stay. New facts get sale keys above the
     current maximum, increasing with the line id: the current maximum plus
     the line id's offset in the batch's ``id_range`` (lowest and highest line
     id), so keys are unique across runs without numbering the batch. Only
@@ -330,7 +331,8 @@ def _merge_facts(wh: StarWarehouse, facts: DataFrame, id_range: tuple[int, int])
         table.create(assign_surrogate_keys(facts, "sale_key", ["order_item_id"], start=0, id_range=id_range,
                                            gapless=False), id_range)
         return None
-    measures = ["quantity", "unit_price", "revenue"]
+    measures = ["quantity", "unit_price", "revenue",
+                *[c for c in table.schema.fieldNames() if c not in S.FACT_SALES.fieldNames()]]
     delta, counts = _staged_delta(wh, "fact_sales", classify_upsert(
         table.between(*id_range), facts, ["order_item_id"], measures))
     if counts["insert"]:
@@ -348,7 +350,7 @@ def highest_sale_key(wh: StarWarehouse) -> Column:
     return wh.table("fact_sales").agg(F.coalesce(F.max("sale_key"), F.lit(0))).scalar()
 
 
-def _write_mark(wh: StarWarehouse, mark: int, now: Column, seed: DataFrame | None = None,
+def write_mark(wh: StarWarehouse, mark: int, now: Column, seed: DataFrame | None = None,
                 job: str = SALES_JOB) -> None:
     """Upsert the job's mark into the job-state table (seeded on the first run);
     ``updated_at`` changes only when the mark does."""
@@ -394,7 +396,7 @@ def load_increment(shop: ShopTables, wh: StarWarehouse, mark: int | None = None,
         report.outcome = "all cancelled"
     else:
         load_batch(wh, shop, batch, stamp, report, done, stats)
-    _write_mark(wh, after, stamp, seed=shop.etl_control)
+    write_mark(wh, after, stamp, seed=shop.etl_control)
     done("mark")
     return report
 
@@ -410,6 +412,14 @@ def batch_stats(batch: DataFrame) -> dict:
     return batch.agg(*[c.alias(n) for n, c in _batch_metrics().items()]).first().asDict()
 
 
+def merge_dates(wh: StarWarehouse, batch: DataFrame) -> int:
+    """Insert the batch's sale dates that ``dim_date`` lacks; returns how many."""
+    days = dim_date_rows(batch)
+    if wh.store.exists("dim_date"):
+        days = days.join(wh.table("dim_date").select("date_key"), "date_key", "left_anti")
+    return int(write_observed(days, {"n": F.count(F.lit(1))}, lambda d: wh.store.append("dim_date", d))["n"])
+
+
 def load_batch(wh: StarWarehouse, shop: ShopTables, batch: DataFrame, stamp: Column,
                report: LoadReport | None = None, done=None, stats=None) -> LoadReport:
     """Write one staged extract into the warehouse: dim_date (insert if
@@ -419,24 +429,16 @@ def load_batch(wh: StarWarehouse, shop: ShopTables, batch: DataFrame, stamp: Col
     stats = stats or batch_stats(batch)
     report = report or LoadReport("loaded", 0, 0, extracted=int(stats["n"]))
     done = done or (lambda step: report.writes.append(step))
-    count = {"n": F.count(F.lit(1))}
-    if wh.store.exists("dim_date"):
-        existing_dates = wh.table("dim_date").select("date_key")
-        new_dates = dim_date_rows(batch).join(existing_dates, "date_key", "left_anti")
-        counted = write_observed(new_dates, count, lambda d: wh.store.append("dim_date", d))
-        report.dates = int(counted["n"])
-    else:
-        counted = write_observed(dim_date_rows(batch), count, lambda d: wh.store.replace("dim_date", d))
-        report.dates = int(counted["n"])
+    report.dates = merge_dates(wh, batch)
     done("dim_date")
-    report.customers = _merge_dimension(wh, "dim_customer", dim_customer_rows(batch, shop), "customer_key",
+    report.customers = merge_dimension(wh, "dim_customer", dim_customer_rows(batch, shop), "customer_key",
                                         ["first_name", "last_name", "email", "country"], stamp)
     done("dim_customer")
-    report.products = _merge_dimension(wh, "dim_product", dim_product_rows(batch, shop), "product_key",
+    report.products = merge_dimension(wh, "dim_product", dim_product_rows(batch, shop), "product_key",
                                        ["sku", "name", "category_name", "current_price"], stamp)
     done("dim_product")
     id_range = (int(stats["low"]), int(stats["top"])) if stats["n"] else (0, 0)
-    changed = _merge_facts(wh, fact_rows(batch), id_range)
+    changed = merge_facts(wh, fact_rows(batch), id_range)
     report.facts = int(stats["sales"]) if changed is None else changed
     done("fact_sales")
     return report

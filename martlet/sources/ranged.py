@@ -79,6 +79,8 @@ class RangedTable:
         are to hold. It may only return keys of the same ranges.
         """
         self._finish_changes()
+        if not self.exists():
+            self.create(self.read())
         touched = [r[0] for r in keys.select(self.range_of(self.key)).distinct().collect()]
         if not touched:
             return
