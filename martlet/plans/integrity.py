@@ -7,6 +7,7 @@ table; the line report counts every rule's violations in one pass.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -233,6 +234,24 @@ def delete_customers_restrict(customers: DataFrame, orders: DataFrame, where) ->
     return delete_where(customers, where), blockers
 
 
+def publish_together(store: TableStore, tables: dict[str, DataFrame]) -> TableStore:
+    """Write ``tables`` as a new version of the data set in ``store``, and return that version.
+
+    Readers follow the table ``version``, which is switched once all are
+    complete; a run that stops before leaves them with the version before.
+    """
+    version = TableStore(store.spark, f"{store.root}/versions/{uuid.uuid4().hex}")
+    for name, df in tables.items():
+        version.replace(name, df)
+    store.replace("version", store.spark.createDataFrame([(version.root,)], "folder string"))
+    return current_version(store)
+
+
+def current_version(store: TableStore) -> TableStore:
+    """The tables that were last published together in ``store``."""
+    return TableStore(store.spark, store.read("version").first()["folder"])
+
+
 def delete_cascade_customers(spark: SparkSession, data: Data, year: int = 2019,
                              target: str | None = None) -> DataFrame:
     """Delete the customers who signed up in ``year``, their orders and those
@@ -248,9 +267,7 @@ def delete_cascade_customers(spark: SparkSession, data: Data, year: int = 2019,
         "order_items": lines.join(doomed_orders.select("order_id"), "order_id", "left_anti"),
     }
     before = {"customers": shop.customers, "shop_orders": shop.orders, "order_items": lines}
-    store = TableStore(spark, target or new_work_dir(spark, "cascade"))
-    for name, df in kept.items():
-        store.replace(name, df)
+    store = publish_together(TableStore(spark, target or new_work_dir(spark, "cascade")), kept)
     rows = []
     for name in ("customers", "shop_orders", "order_items"):
         remaining = store.read(name).count()

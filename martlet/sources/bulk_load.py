@@ -2,7 +2,7 @@
 
 Each table is read with its declared schema (never inferred), exact repeated
 rows load once, and a row is quarantined when a required value is missing, a
-check or domain rule fails, or its parent row is missing or was itself
+check fails, a value is outside its domain, range or length, or its parent row is missing or was itself
 quarantined. Loaded tables keep their declared types; quarantined rows are
 written with their table and the first rule they break. Tables are created
 only when absent.
@@ -30,6 +30,8 @@ def _first_rule(spec: S.TableSpec) -> Column:
     conditions = [(F.col(c).isNull(), f"not_null:{c}") for c in spec.columns]
     conditions += [(F.expr(e) == F.lit(False), name) for name, e in spec.checks.items()]
     conditions += [(~F.col(c).isin(list(v)), f"domain:{c}") for c, v in spec.domains.items()]
+    conditions += [(~F.col(c).between(*bounds), f"range:{c}") for c, bounds in spec.ranges.items()]
+    conditions += [(F.char_length(c) > limit, f"length:{c}") for c, limit in spec.max_length.items()]
     for cond, name in conditions:
         rule = F.when(cond, F.lit(name)) if rule is None else rule.when(cond, F.lit(name))
     return rule if rule is not None else F.lit(None).cast("string")
@@ -46,7 +48,9 @@ def validated_bulk_load(spark: SparkSession, data: "str | ShopTables", target: s
         raw = spark.read.schema(spec.schema).parquet(os.path.join(folder, f"{spec.name}.parquet")).distinct()
         rows = raw.withColumn("_rule", _first_rule(spec))
         for column, parent, parent_column in PARENTS[spec.name]:
-            keys = loaded[parent].select(F.col(parent_column).alias(column)).withColumn(f"_has_{column}", F.lit(True))
+            # distinct: a parent id on two differing rows must not multiply the children
+            keys = (loaded[parent].select(F.col(parent_column).alias(column)).distinct()
+                    .withColumn(f"_has_{column}", F.lit(True)))
             rows = rows.join(keys, column, "left").withColumn(
                 "_rule", F.coalesce(F.col("_rule"), F.when(F.col(f"_has_{column}").isNull(),
                                                            F.lit(f"parent:{column}"))))
