@@ -71,14 +71,15 @@ def shared_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
 
 
 def remove_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4) -> DataFrame:
-    """(doc_id, kept_text, n_lines, n_dropped) for every document.
+    """(doc_id, kept_text, n_lines, n_dropped, others) for every document.
 
     Lines are compared without white space at their ends and with A-Z in lower
     case. Those of at least `min_chars` characters that at least `min_docs`
     documents hold stay only in the largest doc_id holding them (there in every
     place); the others' are dropped. Lines kept are joined by newlines. A null or
-    empty text is one empty line. A row without doc_id keeps all its lines.
-    Other columns are ignored.
+    empty text is one empty line. A row without doc_id keeps all its lines. Rows
+    with the same id count as one document and lose the same lines. `others` is a
+    struct of the row's columns but the text, which are not looked at.
     """
     shared = shared_lines(docs.select("doc_id", "text").where("doc_id IS NOT NULL"), min_chars, min_docs)
     low, high = shared.agg(F.min("doc_id"), F.max("doc_id")).first()
@@ -89,14 +90,16 @@ def remove_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
             runs.add(shared.where(F.col("doc_id").between(low + i * width, low + (i + 1) * width - 1)))
         shared = shared.join(runs.rows().hint("merge"), ["line", "doc_id"], "left_anti")
     dropped = shared.groupBy("doc_id").agg(F.collect_list("line").alias("dropped"))
+    others = [f"`{c}`" for c in docs.columns if c != "text"]
     lines = F.split("text", "\n")
     kept = F.when(F.col("dropped").isNull(), lines).otherwise(F.filter(
         lines, lambda line: (F.char_length(line) < min_chars)
         | ~F.array_contains("dropped", F.unhex(F.md5(line_key(line).cast("binary"))))))
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(dropped, "doc_id", "left")
-            .select("doc_id", F.size(lines).cast("long").alias("n_lines"), kept.alias("kept"))
+    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct(*others).alias("others"))
+            .join(dropped, "doc_id", "left")
+            .select("doc_id", F.size(lines).cast("long").alias("n_lines"), kept.alias("kept"), "others")
             .select("doc_id", F.array_join("kept", "\n").alias("kept_text"), "n_lines",
-                    (F.col("n_lines") - F.size("kept")).alias("n_dropped")))
+                    (F.col("n_lines") - F.size("kept")).alias("n_dropped"), "others"))
 
 
 def documents_without_shared_lines(spark: SparkSession, data: str) -> DataFrame:

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm.spans import BYTE_VALUES, joined, prefix_sums, small_batches, span_hashes, word_bounds
-from martlet.llm.tables import fold, read_table, stored, texts
+from martlet.llm.spans import joined, small_batches, word_bounds, word_hashes
+from martlet.llm.tables import by_row, fold, read_table, stored, texts
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -41,7 +41,7 @@ def tokens(batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     data = LOWER[data]
     starts, ends = word_bounds(data)
     first = np.searchsorted(starts, offsets)
-    return np.insert(span_hashes(prefix_sums(BYTE_VALUES[data]), starts, ends), first[1:], END_WORD), first + np.arange(len(first))
+    return np.insert(word_hashes(data, starts, ends), first[1:], END_WORD), first + np.arange(len(first))
 
 
 def symbols(batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -211,7 +211,8 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     in `training`. base_score sums log10 of add-one smoothed word frequencies;
     score is the suffix tree's log10 probability of the text. A null or empty
     text has the end as its only token. With empty training tables all symbols
-    are equally likely. Other columns are ignored.
+    are equally likely. Each row of either table counts on its own, also where it
+    repeats another or its id, or has none. Other columns are ignored.
     """
     spark = docs.sparkSession
     counts = stored(_counted(training, lambda batch: tokens(batch)[0]), "word-counts")
@@ -257,10 +258,14 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
                 pa.array(np.add.reduceat(each, bounds)[::2]),
             ], names=["doc_id", "n_tokens", "n_known", "logs", "score"])
 
-    others = (texts(docs).mapInArrow(rare, "value long, doc_id long, times int").join(counts, "value")
-              .groupBy("doc_id").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs")))
-    scored = texts(docs).mapInArrow(score, "doc_id long, n_tokens long, n_known long, logs double, score double")
-    return scored.join(others, "doc_id", "left").select(
+    def scored(rows: DataFrame) -> DataFrame:
+        others = (texts(rows).mapInArrow(rare, "value long, doc_id long, times int").join(counts, "value")
+                  .groupBy("doc_id").agg(F.sum("times").alias("more"),
+                                         F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs")))
+        return (texts(rows).mapInArrow(score, "doc_id long, n_tokens long, n_known long, logs double, score double")
+                .join(others, "doc_id", "left"))
+
+    return by_row(docs, scored).select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0))

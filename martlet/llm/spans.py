@@ -86,11 +86,28 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
+def word_values(data: np.ndarray) -> np.ndarray:
+    """A value for each byte that also depends on the two before it in its word.
+
+    Values of single bytes would let long words of few letters, such as a
+    Thue-Morse word and its mirror image, share a polynomial hash.
+    """
+    near = np.where(WHITE[data], 0, data).astype(np.uint64)
+    one = np.r_[np.uint64(0), near[:-1]]
+    two = np.where(one > 0, np.r_[np.uint64(0), one[:-1]], np.uint64(0))
+    return mixed(near | one << np.uint64(8) | two << np.uint64(16) | np.uint64(1 << 32))
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words of a byte array, wherever they stand."""
+    return span_hashes(prefix_sums(word_values(data)), starts, ends)
+
+
 def word_layout(texts: list[bytes]) -> Layout:
     data, offsets = joined(texts)
     starts, ends = word_bounds(data)
     bounds = np.searchsorted(starts, offsets)
-    return Layout(span_hashes(prefix_sums(BYTE_VALUES[data]), starts, ends), bounds[:-1], bounds[1:])
+    return Layout(word_hashes(data, starts, ends), bounds[:-1], bounds[1:])
 
 
 def byte_layout(texts: list[bytes]) -> Layout:

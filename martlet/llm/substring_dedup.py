@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from martlet.llm.repeats import (copied_ranges, covered, only_with_ranges, path_classes, ranges_of,
                                  repeated_paths, with_ranges)
 from martlet.llm.spans import prefix_sums, small_batches, span_hashes, word_layout
-from martlet.llm.tables import read_table
+from martlet.llm.tables import by_row, read_table
 
 GRAM = 5
 
@@ -70,7 +70,9 @@ def remove_earlier_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     removed; the words kept are joined by one space. A text without removals
     keeps all its words. Null and empty texts have no words. Other columns of
     `docs` are ignored. A document's repeats are judged on the input, so the
-    result does not depend on the order of removal.
+    result does not depend on the order of removal. Each input row is a document of its own, also where it repeats another or its id, or
+    has none; among equal ids the order is any. Rows without id count as
+    the last.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -88,8 +90,8 @@ def remove_earlier_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                  pa.array(total, pa.int64()), pa.array(removed, pa.int64())],
                 names=["doc_id", "kept_text", "n_words", "n_removed"])
 
-    return with_ranges(docs, earlier_passages(docs, window)).mapInArrow(
-        cut, "doc_id long, kept_text string, n_words long, n_removed long")
+    return by_row(docs, lambda rows: with_ranges(rows, earlier_passages(rows, window)).mapInArrow(
+        cut, "doc_id long, kept_text string, n_words long, n_removed long"))
 
 
 def repeated_passages(spark: SparkSession, data: str) -> DataFrame:

@@ -20,7 +20,7 @@ from martlet.llm.groups import whole_groups
 from martlet.llm.repeats import (copied_ranges, covered, only_with_ranges, path_classes, ranges_of,
                                  repeated_paths, with_ranges)
 from martlet.llm.spans import small_batches
-from martlet.llm.tables import read_table
+from martlet.llm.tables import by_row, read_table
 
 GRAM = 32
 #: Distinct texts around one anchor that are sorted together; more are split into blocks, and every two blocks are sorted together.
@@ -143,7 +143,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, keep_first: bool
     Every byte covered by a `length`-byte string that also starts elsewhere (with
     `keep_first`: earlier) is removed. What is left may end inside a character,
     so `kept` is binary. Null and empty texts give empty bytes. Other columns of
-    `docs` are ignored.
+    `docs` are ignored. Each input row is a document of its own, also where it repeats another or its id, or
+    has none; among equal ids the order is any.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -163,8 +164,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, keep_first: bool
                  *(pa.array(x, pa.int64()) for x in ([len(t) for t in batch.column("text").to_pylist()], removed, spans))],
                 names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return with_ranges(docs, repeated_strings(docs, length, keep_first)).mapInArrow(
-        cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return by_row(docs, lambda rows: with_ranges(rows, repeated_strings(rows, length, keep_first)).mapInArrow(
+        cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"))
 
 
 def repeated_bytes(spark: SparkSession, data: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.operators.ranking import number_rows
 from martlet.session import new_work_dir
 
 
@@ -31,6 +34,26 @@ def texts(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
 
 
+def by_row(docs: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`apply(docs)`, which returns a row per doc_id, with every row of `docs` as a document of its own.
+
+    Where ids repeat or are null, `apply` gets the rows' numbers in the order of
+    their ids (null last) in place of them; the result has the ids again. `apply`
+    sees the columns doc_id and text only.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return apply(docs)
+    rows = stored(docs.withColumns({"place": F.coalesce("doc_id", F.lit(2**63 - 1)), "row": F.monotonically_increasing_id()}),
+                  "own-rows")
+    numbers = stored(number_rows(rows.select("place", "row"), ["place", "row"], out="number"), "row-numbers")
+    rows = rows.join(numbers, ["place", "row"])
+    found = apply(rows.select(F.col("number").alias("doc_id"), "text"))
+    names = rows.select("number", F.col("doc_id").alias("name"))
+    return (found.join(names, F.col("doc_id") == F.col("number"))
+            .select(F.col("name").alias("doc_id"), *[c for c in found.columns if c != "doc_id"]))
+
+
 def fold(text_column: str = "doc_id") -> F.Column:
     """CRC-32 of an id written as text: a stable number for splitting rows into folds."""
     return F.crc32(F.col(text_column).cast("string").cast("binary"))

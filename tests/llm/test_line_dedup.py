@@ -33,12 +33,12 @@ def test_matches_brute_force(spark, batches):
     variants = [str, str.upper, lambda s: f"  {s}\t", lambda s: s.replace("W", "w"), lambda s: f"\x0b{s}\r"]
     texts = [None, "", "\n\n", "x" * 50_000]
     texts += ["\n".join(rng.choice(variants)(rng.choice(pool)) for _ in range(rng.randint(1, 8))) for _ in range(120)]
-    got = {r[0]: tuple(r[1:]) for r in remove_shared_lines(documents(spark, texts), 40, 5, batches).collect()}
+    got = {r[0]: tuple(r[1:]) for r in remove_shared_lines(documents(spark, texts), 40, 5, batches).drop("others").collect()}
     assert got == brute(texts, 40, 5)
 
 
 def test_no_shared_lines_and_empty_table(spark):
     docs = documents(spark, ["a line of its own\nand another", None])
-    assert [tuple(r) for r in remove_shared_lines(docs).orderBy("doc_id").collect()] == [
+    assert [tuple(r) for r in remove_shared_lines(docs).drop("others").orderBy("doc_id").collect()] == [
         (0, "a line of its own\nand another", 2, 0), (1, "", 1, 0)]
     assert remove_shared_lines(docs.limit(0)).collect() == []

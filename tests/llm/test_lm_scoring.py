@@ -68,3 +68,9 @@ def test_empty_tables(spark):
     docs = documents(spark, ["some words", None])
     assert score_documents(docs.limit(0), docs).collect() == []
     assert {r.doc_id: r.n_known for r in score_documents(docs, docs.limit(0)).collect()} == {0: 0, 1: 0}
+
+
+def test_rows_that_repeat_or_have_no_id(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b c"), (None, None)], "doc_id long, text string")
+    got = sorted(((r.doc_id, r.n_tokens, r.n_known) for r in score_documents(docs, docs).collect()), key=str)
+    assert got == sorted([(1, 3, 3), (1, 3, 3), (None, 4, 4), (None, 1, 1)], key=str)

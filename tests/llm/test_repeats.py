@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from martlet.llm import suffix_dedup
+from martlet.llm.spans import word_layout
 from martlet.llm.substring_dedup import remove_earlier_passages
 from martlet.llm.suffix_dedup import remove_repeated_strings, suffix_order
 from tests.llm.rows import copied_texts, documents
@@ -69,3 +70,30 @@ def test_suffix_order_sorts_like_strings():
     cut = [text[i:i + 6] for i in range(len(text))]
     order = sorted(set(cut))
     assert [sorted(set(rank.tolist())).index(r) for r in rank] == [order.index(c) for c in cut]
+
+
+def thue_morse(n):
+    word = "a"
+    for _ in range(n):
+        word += word.translate(str.maketrans("ab", "ba"))
+    return word
+
+
+def test_long_words_of_two_letters_differ():
+    word = thue_morse(10)
+    mirror = word.translate(str.maketrans("ab", "ba"))
+    values = word_layout([f"{word} {mirror}".encode(), f"x\t{word}".encode(), mirror.encode()]).values
+    assert values[0] == values[3] != values[1] == values[4]
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    passage = " ".join(f"p{i}" for i in range(30))
+    rows = [(1, passage), (1, f"{passage} tail"), (2, "other"), (2, "other"), (None, f"head {passage}"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id, r.n_words, r.n_removed) for r in remove_earlier_passages(docs).collect()), key=str)
+    # of the two texts with id 1 either may count as the first
+    assert got in [sorted([(1, 30, a), (1, 31, b), (2, 1, 0), (2, 1, 0), (None, 31, 30), (None, 0, 0)], key=str)
+                   for a, b in ((0, 30), (30, 0))]
+    got = sorted(((r.doc_id, r.n_removed) for r in remove_repeated_strings(docs, length=50).collect()), key=str)
+    size = len(passage)
+    assert got == sorted([(1, size), (1, size), (2, 0), (2, 0), (None, size), (None, 0)], key=str)
