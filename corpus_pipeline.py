@@ -2,6 +2,8 @@
 
 Each stage takes (spark, docs, data), where `data` is the folder of the corpus
 tables, and returns a DataFrame that is written before the next stage reads it.
+Rows that share an id are one document to the stages: they stay or go together. A
+row without id stays. Null texts count as empty, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -28,15 +30,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data: str) -> DataFr
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """Remove lines that five or more documents share from all but the newest of them."""
-    kept = remove_shared_lines(docs).select(
-        "doc_id", F.col("kept_text").alias("text"), F.char_length("kept_text").cast("long").alias("n_chars"))
-    return docs.drop("text", "n_chars").join(kept, "doc_id").select(docs.columns)
+    new = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("long")}
+    return remove_shared_lines(docs).select(*[new.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     first = near_duplicates(docs, shingle=3, max_bits=2).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
