@@ -16,14 +16,15 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from martlet.plans import analytics, changes, integrity, warehouse, windows
+from martlet.plans import (analytics, changes, integrity, star_history, star_reports, star_sync, warehouse,
+                           windows)
 from martlet.session import create_session
 from martlet.sources import backup, bulk_load, jdbc, layout
 from martlet.sources.tables import ShopTables
 from martlet.streaming import audit_stream, cdc_stream, revenue_stream, star_stream
 
-_MODULES = (analytics, windows, integrity, changes, warehouse, backup, bulk_load, jdbc, layout, audit_stream,
-            cdc_stream, revenue_stream, star_stream)
+_MODULES = (analytics, windows, integrity, changes, warehouse, star_history, star_sync, star_reports, backup,
+            bulk_load, jdbc, layout, audit_stream, cdc_stream, revenue_stream, star_stream)
 
 
 def available_queries() -> dict:
