@@ -19,6 +19,9 @@ WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 #: A random value for each byte, so that a zero byte counts too.
 BYTE_VALUES = np.random.default_rng(20).integers(1, 2**64, 256, np.uint64)
+#: For words: a random value for each two bytes, and an odd factor for the byte before them.
+PAIR_VALUES = np.random.default_rng(21).integers(1, 2**64, 1 << 16, np.uint64)
+FACTORS = np.random.default_rng(22).integers(0, 2**64, 256, np.uint64) | np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
@@ -92,10 +95,10 @@ def word_values(data: np.ndarray) -> np.ndarray:
     Values of single bytes would let long words of few letters, such as a
     Thue-Morse word and its mirror image, share a polynomial hash.
     """
-    near = np.where(WHITE[data], 0, data).astype(np.uint64)
-    one = np.r_[np.uint64(0), near[:-1]]
-    two = np.where(one > 0, np.r_[np.uint64(0), one[:-1]], np.uint64(0))
-    return mixed(near | one << np.uint64(8) | two << np.uint64(16) | np.uint64(1 << 32))
+    here = np.where(WHITE[data], np.uint8(0), data)
+    before = np.r_[np.uint8(0), here[:-1]]
+    first = np.r_[np.uint8(0), before[:-1]] * (before > 0)
+    return PAIR_VALUES[before.astype(np.uint16) << 8 | here] * FACTORS[first]
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
