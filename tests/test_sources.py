@@ -91,17 +91,19 @@ def test_jdbc_sink_merges_instead_of_appending(spark, folder):
 
 
 BULK_SQL = """
-WITH c AS (SELECT DISTINCT * FROM categories WHERE category_id IS NOT NULL AND name IS NOT NULL),
+WITH c AS (SELECT DISTINCT * FROM categories WHERE category_id IS NOT NULL AND length(name) <= 100),
 p AS (SELECT DISTINCT * FROM products WHERE product_id IS NOT NULL AND category_id IS NOT NULL AND sku IS NOT NULL
       AND name IS NOT NULL AND unit_price IS NOT NULL AND created_at IS NOT NULL AND unit_price >= 0
+      AND length(sku) <= 32 AND length(name) <= 150
       AND category_id IN (SELECT category_id FROM c)),
 cu AS (SELECT DISTINCT * FROM customers WHERE customer_id IS NOT NULL AND first_name IS NOT NULL
-      AND last_name IS NOT NULL AND email IS NOT NULL AND country IS NOT NULL AND signed_up_at IS NOT NULL),
+      AND last_name IS NOT NULL AND email IS NOT NULL AND country IS NOT NULL AND signed_up_at IS NOT NULL
+      AND length(first_name) <= 50 AND length(last_name) <= 50 AND length(email) <= 150 AND length(country) <= 60),
 o AS (SELECT DISTINCT * FROM shop_orders WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
       AND status IN ('pending', 'paid', 'shipped', 'cancelled') AND ordered_at IS NOT NULL
       AND customer_id IN (SELECT customer_id FROM cu)),
 l AS (SELECT DISTINCT * FROM order_items WHERE order_item_id IS NOT NULL AND order_id IS NOT NULL
-      AND product_id IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL AND quantity > 0
+      AND product_id IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL AND quantity BETWEEN 1 AND 65535
       AND order_id IN (SELECT order_id FROM o) AND product_id IN (SELECT product_id FROM p))
 SELECT 'categories', (SELECT count(*) FROM c), (SELECT count(*) FROM (SELECT DISTINCT * FROM categories)) -
        (SELECT count(*) FROM c)
