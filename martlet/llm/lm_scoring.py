@@ -1,10 +1,14 @@
-"""Scoring texts with a probabilistic suffix tree over their characters, and with word counts.
+"""Scoring texts with a probabilistic suffix tree over their words.
 
-The tree's contexts are the last few bytes before a symbol. Contexts that make
-up less than a given share of the corpus are not followed, which bounds the tree
-whatever the corpus size; of the others, those whose next-symbol distribution
-diverges from their parent's are retained. Scoring runs an automaton that always
-stands on the longest retained suffix of what it has read.
+A context is the last one or two words before a word; a text starts after an end.
+Every context that occurs MIN_COUNT times is tried, and retained where its
+next-word distribution diverges from that of the longest retained shorter one. The
+number of contexts grows with the corpus, so Spark counts, tests and stores them.
+
+What a retained context adds to a word's log probability is a sum of two numbers:
+one for the context, one for the context with the word. A text's score is thus the
+sum of its words' base scores and of the numbers of all its runs of words. Frequent
+runs are looked up in memory, all others in a join.
 """
 
 from __future__ import annotations
@@ -21,18 +25,18 @@ from martlet.llm.tables import by_row, fold, read_table, stored, texts
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-END = 10  # the symbol after a text's last word; words are followed by a space
-DEPTH = 5  # bytes in the longest context
-#: A context needs this share of all symbols: at most 10,000 contexts of each length.
-CONTEXT_SHARE = 1e-4
-#: A context is retained when its distribution differs by this many nats from its parent's.
-DIVERGENCE = 0.005
-#: Weight, in counts, of the shorter context in a context's distribution.
-SMOOTHING = 8.0
-#: Words with this share of all tokens, at most 131,072, are looked up in memory; all others in a join.
+DEPTH = 2  # words in the longest context
+#: A context is tried from this many occurrences on, whatever the size of the corpus.
+MIN_COUNT = 16
+#: A context is retained when its distribution differs by this many nats from the shorter one's.
+DIVERGENCE = 0.05
+#: Weight, in counts, of the shorter context, besides that of the words seen once.
+SMOOTHING = 1.0
+#: Words and runs with this share of all tokens, at most 131,072 of each length, are looked up in memory.
 FREQUENT_SHARE = 2.0**-17
+#: Bits of the filters that tell which keys can't be in a table. Fuller filters let more keys through to the join.
+FILTER_BITS = 1 << 28
 END_WORD = np.uint64(1)
-LANE = 256
 
 
 def tokens(batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -44,33 +48,6 @@ def tokens(batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(word_hashes(data, starts, ends), first[1:], END_WORD), first + np.arange(len(first))
 
 
-def symbols(batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The texts as symbols, each after DEPTH end symbols, and the index of each text's first symbol.
-
-    White space between words becomes one space, and an end follows the last word.
-    """
-    data, offsets = joined(batch)
-    data = LOWER[data]
-    starts, ends = word_bounds(data)
-    bounds = np.searchsorted(starts, offsets)
-    kept = np.zeros(len(data), bool)
-    change = np.zeros(len(data) + 1, np.int8)
-    change[starts] = 1
-    change[ends] -= 1
-    kept[:] = np.cumsum(change[:-1]) > 0
-    kept[ends] = True
-    data[ends] = 32
-    some = bounds[1:] > bounds[:-1]
-    last = np.where(some, ends[bounds[1:] - 1] if len(ends) else 0, offsets[1:] - 1)
-    kept[last], data[last] = True, END
-    before = np.r_[0, np.cumsum(kept)]
-    sizes = np.diff(before[offsets])
-    first = np.cumsum(sizes + DEPTH) - sizes
-    stream = np.full(int((sizes + DEPTH).sum()), END, np.uint8)
-    stream[np.repeat(first - before[offsets[:-1]], sizes) + np.arange(before[-1])] = data[kept]
-    return stream, np.r_[first, len(stream) + DEPTH]
-
-
 class Counter:
     """Counts 64-bit values over many batches in bounded memory."""
 
@@ -114,94 +91,97 @@ def _counted(docs: DataFrame, values_of) -> DataFrame:
     return texts(docs).mapInArrow(count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
 
 
-def grams(batch: list[bytes]) -> np.ndarray:
-    """Every symbol with the DEPTH symbols before it, as one number whose lowest byte is the symbol."""
-    stream, first = symbols(batch)
-    codes = np.zeros(len(stream) - DEPTH, np.uint64)
-    for i in range(DEPTH + 1):
-        codes = (codes << np.uint64(8)) | stream[i:len(stream) - DEPTH + i]
-    padding = (first[1:-1, None] - 2 * DEPTH + np.arange(DEPTH)).ravel()
-    return np.delete(codes, padding)
-
-
-class SuffixTree:
-    """An automaton over retained contexts: `step` to the next state, `score` (log10) of the next symbol."""
-
-    def __init__(self, rows: pa.Table):
-        length, context, symbol, n = (np.asarray(rows.column(c)) for c in ("length", "context", "symbol", "n"))
-        names = [c.to_bytes(DEPTH, "big")[DEPTH - d:] for d, c in zip(length.tolist(), context.tolist())]
-        counts: dict[bytes, tuple[list[int], list[int]]] = {}
-        for name, s, k in zip(names, symbol.tolist(), n.tolist()):
-            seen = counts.setdefault(name, ([], []))
-            seen[0].append(s)
-            seen[1].append(k)
-        root = np.ones(256)
-        if b"" in counts:
-            np.add.at(root, counts[b""][0], counts[b""][1])
-        chances = {b"": root / root.sum()}
-        for name in sorted(counts, key=len):
-            if not name:
-                continue
-            parent = name[1:]
-            while parent not in chances:
-                parent = parent[1:]
-            below = chances[parent]
-            at, seen = np.array(counts[name][0]), np.array(counts[name][1], float)
-            own = below * SMOOTHING
-            own[at] += seen
-            own /= seen.sum() + SMOOTHING
-            if (own * np.log(own / below)).sum() >= DIVERGENCE:
-                chances[name] = own
-        states = sorted({name[:i] for name in chances for i in range(len(name) + 1)}, key=lambda s: (len(s), s))
-        number = {s: i for i, s in enumerate(states)}
-        self.step = np.zeros((len(states), 256), np.int32)
-        self.score = np.zeros((len(states), 256), np.float32)
-        for i, state in enumerate(states):
-            shorter = state[1:]
-            while state and shorter not in number:
-                shorter = shorter[1:]
-            if state:
-                self.step[i] = self.step[number[shorter]]
-                self.score[i] = self.score[number[shorter]]
-            if state in chances:
-                self.score[i] = np.log10(chances[state])
-            for s in range(256):
-                longer = number.get(state + bytes([s]))
-                if longer is not None:
-                    self.step[i, s] = longer
-
-    def scores(self, stream: np.ndarray) -> np.ndarray:
-        """The log10 probability of every symbol after the first DEPTH, given those before it.
-
-        A state depends on the last DEPTH symbols alone, so the stream is cut
-        into lanes that overlap by as many and are read side by side.
-        """
-        n = len(stream) - DEPTH
-        lanes = -(-n // LANE)
-        padded = np.r_[stream, np.zeros(lanes * LANE - n, np.uint8)]
-        lane = np.lib.stride_tricks.sliding_window_view(padded, DEPTH + LANE)[::LANE].T.copy()
-        state = np.zeros(lanes, np.int64)
-        found = np.empty((LANE, lanes), np.float32)
-        step, score = self.step.ravel(), self.score.ravel()
-        for i, symbol in enumerate(lane):
-            at = state * 256 + symbol
-            if i >= DEPTH:
-                found[i - DEPTH] = score[at]
-            state = step[at].astype(np.int64)
-        return found.T.ravel()[:n]
-
-
-def suffix_tree(docs: DataFrame) -> SuffixTree:
-    """Learn the tree from all texts. The driver receives only contexts above CONTEXT_SHARE."""
-    found = stored(_counted(docs, grams), "symbol-counts")
-    total = found.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    rows = found.selectExpr(
-        "n", "value & 255 AS symbol",
-        f"explode(transform(sequence(0, {DEPTH}), d -> struct(d AS length, "
-        "shiftright(value, 8) & (shiftleft(1L, 8 * d) - 1) AS context))) AS c")
-    rows = rows.groupBy("c.length", "c.context", "symbol").agg(F.sum("n").alias("n"))
-    large = rows.groupBy("length", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= CONTEXT_SHARE * total)
-    return SuffixTree(rows.join(large.drop("all"), ["length", "context"]).toArrow())
+def run_keys(before: np.ndarray, last: np.ndarray, depth: int) -> np.ndarray:
+    """Keys of runs of depth + 1 words, from those of all but the last and all but the first word."""
+    turn = np.uint64(13 * depth)
+    return (before << turn | before >> (np.uint64(64) - turn)) ^ last
+
+
+def run_key(before: str, last: str, depth: int) -> F.Column:
+    """`run_keys` of two columns."""
+    turn = 13 * depth
+    return F.shiftleft(before, turn).bitwiseOR(F.shiftrightunsigned(before, 64 - turn)).bitwiseXOR(F.col(last))
+
+
+def runs(words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For contexts of each length, the words that have one: their indexes, and the keys `run_keys` takes."""
+    place = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
+    keys = np.r_[END_WORD, words]  # at i + 1, the run that ends with word i
+    for depth in range(1, DEPTH + 1):
+        at = np.flatnonzero(place >= depth - 1)
+        yield at, keys[at], keys[at + 1]
+        keys = np.r_[np.uint64(0), run_keys(keys[:-1], keys[1:], depth)]
+
+
+class KeyFilter:
+    """A bitmap of fixed size that holds all `value`s of a table, and by chance some others."""
+
+    PART = 1 << 15  # bits in a bitmap of Spark's
+
+    def __init__(self, rows: DataFrame):
+        self.last = np.uint64(FILTER_BITS - 1)
+        bit = F.col("value").bitwiseAND(F.lit(FILTER_BITS - 1))
+        found = (rows.select(F.floor(bit / self.PART).alias("part"), (bit % self.PART).alias("bit"))
+                 .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow())
+        self.bits = np.zeros((FILTER_BITS // self.PART, self.PART // 8), np.uint8)
+        for part, bits in zip(found.column("part").to_pylist(), found.column("bits").to_pylist()):
+            self.bits[part] = np.frombuffer(bits, np.uint8)
+        self.bits = self.bits.ravel()
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        bit = keys & self.last
+        return (self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _followers(docs: DataFrame, depth: int, contexts: KeyFilter) -> DataFrame:
+    """(before, last, n): how often each word follows each context of `depth` words that `contexts` may hold."""
+    known = docs.sparkSession.sparkContext.broadcast(contexts)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            _, before, last = list(runs(*tokens(batch.column("text").to_pylist())))[depth - 1]
+            some = known.value.may_hold(before)
+            before, last = before[some], last[some]
+            _, at, n = np.unique(run_keys(before, last, depth), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(before[at].view(np.int64)), pa.array(last[at].view(np.int64)), pa.array(n)],
+                                             names=["before", "last", "n"])
+
+    return texts(docs).mapInArrow(count, "before long, last long, n long").groupBy("before", "last").agg(F.sum("n").alias("n"))
+
+
+def suffix_tree(docs: DataFrame, counts: DataFrame, outcomes: int) -> DataFrame:
+    """(value, words, uses, weight): the counts of words, and what words and runs add to log10 probabilities.
+
+    After a context seen `total` times, a word seen n > 1 times has the chance
+    (n + rest * shorter) / (total + SMOOTHING), where `shorter` is its chance after
+    the longest retained shorter context and `rest` is SMOOTHING plus the number of
+    words seen once there; these, like unseen ones, have only the second part.
+    """
+    parts = [counts.selectExpr("value", "n AS words", "n AS uses", "0D AS weight")]
+    level = counts.select("value", "n", ((F.col("n") + 1) / F.lit(float(outcomes))).alias("p"))
+    for depth in range(1, DEPTH + 1):
+        pairs = stored(_followers(docs, depth, KeyFilter(level.where(F.col("n") >= MIN_COUNT))), "followers")
+        contexts = (pairs.groupBy("before").agg(F.sum("n").alias("total"), F.count_if(F.col("n") == 1).alias("once"))
+                    .where(F.col("total") >= MIN_COUNT)
+                    .select("before", "total", ((F.col("once") + SMOOTHING) / (F.col("total") + SMOOTHING)).alias("rest")))
+        rows = stored(pairs.where("n > 1").join(contexts, "before")
+                      .join(level.selectExpr("value AS last", "p AS shorter"), "last")
+                      .withColumn("p", F.col("n") / (F.col("total") + SMOOTHING) + F.col("rest") * F.col("shorter")), "chances")
+        divergence = F.expr("sum(p * ln(p / shorter)) + max(rest) * ln(max(rest)) * (1 - sum(shorter))")
+        retained = stored(rows.groupBy("before").agg(F.max("rest").alias("back"), F.max("total").alias("uses"),
+                                                     divergence.alias("divergence"))
+                          .where(F.col("divergence") >= DIVERGENCE).drop("divergence"), "contexts")
+        level = stored(rows.join(retained.select("before", "back"), "before", "left").select(
+            run_key("before", "last", depth).alias("value"), "n",
+            F.expr("if(back IS NULL, shorter, p)").alias("p"),
+            F.expr("if(back IS NULL, 0D, log10(p / shorter / back))").alias("weight")), "runs")
+        parts += [level.where("weight != 0").selectExpr("value", "0L AS words", "n AS uses", "weight"),
+                  retained.selectExpr("before AS value", "0L AS words", "uses", "log10(back) AS weight")]
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.union(part)
+    return stored(merged.groupBy("value").agg(F.sum("words").alias("words"), F.max("uses").alias("uses"),
+                                              F.sum("weight").alias("weight")), "suffix-tree")
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -209,67 +189,63 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Tokens are the words, A-Z lower-cased, and one end; n_known counts those seen
     in `training`. base_score sums log10 of add-one smoothed word frequencies;
-    score is the suffix tree's log10 probability of the text. A null or empty
-    text has the end as its only token. With empty training tables all symbols
-    are equally likely. Each row of either table counts on its own, also where it
-    repeats another or its id, or has none. Other columns are ignored.
+    score is the suffix tree's log10 probability of the text's tokens, where all
+    unseen words are one outcome. A null or empty text has the end as its only
+    token. With an empty training table both scores are 0. Each row of either table
+    counts on its own, also where it repeats another or its id, or has none. Other
+    columns are ignored.
     """
     spark = docs.sparkSession
     counts = stored(_counted(training, lambda batch: tokens(batch)[0]), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") >= max(1, FREQUENT_SHARE * total)).orderBy("value").toArrow()
-    known = spark.sparkContext.broadcast((np.asarray(frequent.column("value")), np.asarray(frequent.column("n"))))
-    tree = spark.sparkContext.broadcast(suffix_tree(training))
-
-    def looked_up(batch: list[bytes]):
-        words, first = tokens(batch)
-        words = words.view(np.int64)
-        value, n = known.value
-        if not len(value):
-            return words, first, np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(value, words), len(value) - 1)
-        return words, first, np.where(value[at] == words, n[at], 0)
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words, first, n = looked_up(batch.column("text").to_pylist())
-            at = np.flatnonzero(n == 0)
-            doc = np.searchsorted(first, at, "right") - 1
-            order = np.lexsort((words[at], doc))
-            word, doc = words[at][order], doc[order]
-            new = np.flatnonzero((np.diff(word, prepend=0) != 0) | (np.diff(doc, prepend=-1) != 0))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(word[new]), batch.column("doc_id").take(pa.array(doc[new])),
-                 pa.array(np.diff(np.r_[new, len(word)]).astype(np.int32))], names=["value", "doc_id", "times"])
+    outcomes = total + kinds + 1
+    tree = suffix_tree(training, counts, outcomes)
+    frequent = tree.where(F.col("uses") >= max(1, FREQUENT_SHARE * total)).orderBy("value").toArrow()
+    frequent = [np.asarray(frequent.column(c)) for c in ("value", "words", "weight")]
+    known = spark.sparkContext.broadcast((*frequent, KeyFilter(tree)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, counted, weights, others = known.value
         for batch in small_batches(batches):
-            batch_texts = batch.column("text").to_pylist()
-            _, first, n = looked_up(batch_texts)
-            stream, start = symbols(batch_texts)
-            each = np.r_[tree.value.scores(stream).astype(float), 0.0]
-            # the end symbols before a text are no part of it
-            ends = np.r_[start[1:-1] - DEPTH, len(stream)] - DEPTH
-            bounds = np.stack([start[:-1] - DEPTH, ends], axis=1).ravel()
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(np.diff(first)),
-                pa.array(np.add.reduceat(n > 0, first[:-1], dtype=np.int64)),
-                pa.array(np.add.reduceat(np.log10(n + 1.0), first[:-1])),
-                pa.array(np.add.reduceat(each, bounds)[::2]),
-            ], names=["doc_id", "n_tokens", "n_known", "logs", "score"])
+            words, first = tokens(batch.column("text").to_pylist())
+            size = batch.num_rows
+            doc = np.repeat(np.arange(size), np.diff(first))
+            found = [(words, doc)]
+            found += [(run_keys(before, last, depth), doc[at]) for depth, (at, before, last) in enumerate(runs(words, first), 1)]
+            key, doc = (np.concatenate(x) for x in zip(*found))
+            at = np.minimum(np.searchsorted(values, key.view(np.int64)), max(0, len(values) - 1))
+            hit = values[at] == key.view(np.int64) if len(values) else np.zeros(len(key), bool)
+            at, here = at[hit], doc[hit]
+            logs, weight = (np.bincount(here, x, size).astype(float) for x in (np.log10(counted[at] + 1.0), weights[at]))
+            own = pa.StructArray.from_arrays(
+                [pa.array(np.diff(first)), pa.array(np.bincount(here[counted[at] > 0], minlength=size)),
+                 pa.array(logs), pa.array(weight)],
+                names=["n_tokens", "n_known", "logs", "weight"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("doc_id"), pa.array(np.zeros(size, np.int64)), own],
+                                             names=["value", "doc_id", "times", "own"])
+            rare = np.flatnonzero(~hit)
+            rare = rare[others.may_hold(key[rare])]
+            rare = rare[np.lexsort((key[rare], doc[rare]))]
+            key, doc = key[rare], doc[rare]
+            new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])][:len(key)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[new].view(np.int64)), batch.column("doc_id").take(pa.array(doc[new])),
+                 pa.array(np.diff(np.r_[new, len(key)])), pa.nulls(len(new), own.type)], names=["value", "doc_id", "times", "own"])
 
     def scored(rows: DataFrame) -> DataFrame:
-        others = (texts(rows).mapInArrow(rare, "value long, doc_id long, times int").join(counts, "value")
-                  .groupBy("doc_id").agg(F.sum("times").alias("more"),
-                                         F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs")))
-        return (texts(rows).mapInArrow(score, "doc_id long, n_tokens long, n_known long, logs double, score double")
-                .join(others, "doc_id", "left"))
-
-    return by_row(docs, scored).select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
-         - F.col("n_tokens") * F.log10(F.lit(float(total + kinds + 1)))).alias("base_score"), "score")
+        found = texts(rows).mapInArrow(score, "value long, doc_id long, times long, "
+                                       "own struct<n_tokens: long, n_known: long, logs: double, weight: double>")
+        # a document's own row has no times and so no partner; its id as value spreads these rows
+        entries = tree.selectExpr("value AS entry", "words", "weight")
+        return found.join(entries, (F.col("value") == F.col("entry")) & (F.col("times") > 0), "left").groupBy("doc_id").agg(
+            F.sum("own.n_tokens").alias("n_tokens"),
+            F.expr("sum(coalesce(own.n_known, if(words > 0, times, 0)))").alias("n_known"),
+            F.expr("sum(coalesce(own.logs, times * log10(words + 1), 0))").alias("logs"),
+            F.expr("sum(coalesce(own.weight, times * weight, 0))").alias("weight"))
+
+    base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(outcomes)))
+    return by_row(docs, scored).select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+                                       base.alias("base_score"), (base + F.col("weight")).alias("score"))
 
 
 def scored_documents(spark: SparkSession, data: str) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Word statistics against brute force; the suffix tree as a probability distribution and on held-out text."""
+"""Word statistics and the suffix tree against brute force, and the tree on held-out text."""
 
 import math
 import random
 from collections import Counter
 
-import numpy as np
+import pytest
 
 from martlet.llm import lm_scoring
-from martlet.llm.lm_scoring import SuffixTree, grams, score_documents, suffix_tree, symbols
+from martlet.llm.lm_scoring import score_documents
 from tests.llm.rows import copied_texts, documents
 
 
@@ -32,36 +32,73 @@ def test_word_scores_match_brute_force(spark, monkeypatch):
         assert got[i].score < 0
 
 
-def plain_score(tree, text):
-    """The tree's score read symbol by symbol."""
-    state, total = 0, 0.0
-    for s in [lm_scoring.END] * lm_scoring.DEPTH:
-        state = tree.step[state, s]
-    for s in b" ".join(w for w in words_of(text)[:-1]) + b"\n":
-        total += float(tree.score[state, s])
-        state = tree.step[state, s]
-    return total
-
-
-def test_tree_scores_are_probabilities_and_beat_chance(spark):
+def plain_tree(texts):
+    """Retained contexts with their next words' counts, and a function for the chance of a word after a context."""
+    after = {}
+    for text in texts:
+        words = [None, *words_of(text)]
+        for i in range(1, len(words)):
+            for depth in range(min(i, lm_scoring.DEPTH) + 1):
+                after.setdefault(tuple(words[i - depth:i]), Counter())[words[i]] += 1
+    base = after.pop((), Counter())
+    outcomes, tree = sum(base.values()) + len(base) + 1, {}
+
+    def chance(context, word):
+        while context and context not in tree:
+            context = context[1:]
+        if not context:
+            return (base[word] + 1) / outcomes
+        seen = tree[context]
+        rest = lm_scoring.SMOOTHING + sum(n == 1 for n in seen.values())
+        n = seen[word] if seen[word] > 1 else 0
+        return (n + rest * chance(context[1:], word)) / (sum(seen.values()) + lm_scoring.SMOOTHING)
+
+    for context in sorted(after, key=len):
+        if sum(after[context].values()) < lm_scoring.MIN_COUNT:
+            continue
+        tree[context] = after[context]
+        both = [(chance(context, w), chance(context[1:], w)) for w in [*base, "a word never seen"]]
+        if sum(p * math.log(p / q) for p, q in both) < lm_scoring.DIVERGENCE:
+            del tree[context]
+    return tree, chance, base
+
+
+@pytest.mark.parametrize("share", [0.01, 1.0])
+def test_scores_match_a_plain_tree(spark, monkeypatch, share):
+    monkeypatch.setattr(lm_scoring, "FREQUENT_SHARE", share)
+    monkeypatch.setattr(lm_scoring, "FILTER_BITS", 1 << 15)
     rng = random.Random(4)
-    parts = ["the", "an", "ing", "ou", "é"]
-    texts = [" ".join("".join(rng.choice(parts) for _ in range(rng.randint(1, 3))) for _ in range(300)) for _ in range(30)]
-    docs = documents(spark, texts + [None])
-    tree = suffix_tree(docs.where("doc_id < 20"))
-    assert np.allclose((10.0 ** tree.score.astype(float)).sum(1), 1, atol=1e-4)
-    for r in score_documents(docs, docs.where("doc_id < 20")).collect():
-        text = (texts + [None])[r.doc_id]
-        assert math.isclose(r.score, plain_score(tree, text), rel_tol=1e-5)
-        if text:
-            assert r.score > -0.45 * len(text)  # chance among the letters used costs 0.9 each
-
-
-def test_symbols_and_grams():
-    stream, first = symbols([b" A  b\n", b"", b"cd"])
-    assert stream.tobytes() == b"\n" * 5 + b"a b\n" + b"\n" * 6 + b"\n" * 5 + b"cd\n"
-    assert first[:-1].tolist() == [5, 14, 20]
-    assert [g & 255 for g in grams([b" A  b\n", b"", b"cd"]).tolist()] == list(b"a b\n\ncd\n")
+    follow = {w: rng.sample("abcdefghij", 3) for w in "abcdefghij"}
+    texts = []
+    for _ in range(60):
+        words = ["a"]
+        while len(words) < 80:
+            words.append(rng.choice(follow.get(words[-1], "abc")) if rng.random() < 0.8 else rng.choice("abcdefghijKLMNOP"))
+        texts.append(" ".join(words))
+    texts += [None, "", "a", "new words only", "a b " * 50]
+    docs = documents(spark, texts)
+    tree, chance, base = plain_tree(t for i, t in enumerate(texts) if i % 3)
+    tried = {len(c) for c in tree}
+    assert tried == {1, 2}
+    assert math.isclose(sum(chance(("a", "b"), w) for w in [*base, "a word never seen"]), 1)
+    got = {r.doc_id: r for r in score_documents(docs, docs.where("doc_id % 3 != 0")).collect()}
+    for i, text in enumerate(texts):
+        words = [None, *words_of(text)]
+        score = sum(math.log10(chance(tuple(words[max(0, k - 2):k]), words[k])) for k in range(1, len(words)))
+        assert math.isclose(got[i].score, score, rel_tol=1e-9), text
+    held_out = [got[i] for i in range(0, 60, 3)]
+    assert all(r.score > r.base_score for r in held_out)
+
+
+def test_contexts_grow_with_the_corpus(spark):
+    """Twice the text with new words has twice the contexts: none is dropped for its share."""
+    sizes = []
+    for topics in (20, 40):
+        docs = documents(spark, [f"x{t} y{t} z{t} " * 20 for t in range(topics)])
+        counts = lm_scoring._counted(docs, lambda batch: lm_scoring.tokens(batch)[0])
+        total, kinds = topics * 61, 3 * topics + 1
+        sizes.append(lm_scoring.suffix_tree(docs, counts, total + kinds + 1).where("words = 0").count())
+    assert sizes[1] > 1.9 * sizes[0]
 
 
 def test_empty_tables(spark):
