@@ -32,8 +32,8 @@ MIN_COUNT = 16
 DIVERGENCE = 0.05
 #: Weight, in counts, of the shorter context, besides that of the words seen once.
 SMOOTHING = 1.0
-#: Words and runs with this share of all tokens, at most 131,072 of each length, are looked up in memory.
-FREQUENT_SHARE = 2.0**-17
+#: Words and runs with this share of all tokens, at most 1,048,576 of each length, are looked up in memory.
+FREQUENT_SHARE = 2.0**-20
 #: Bits of the filters that tell which keys can't be in a table. Fuller filters let more keys through to the join.
 FILTER_BITS = 1 << 28
 END_WORD = np.uint64(1)
@@ -122,7 +122,7 @@ class KeyFilter:
         self.last = np.uint64(FILTER_BITS - 1)
         bit = F.col("value").bitwiseAND(F.lit(FILTER_BITS - 1))
         found = (rows.select(F.floor(bit / self.PART).alias("part"), (bit % self.PART).alias("bit"))
-                 .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow())
+                 .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow())
         self.bits = np.zeros((FILTER_BITS // self.PART, self.PART // 8), np.uint8)
         for part, bits in zip(found.column("part").to_pylist(), found.column("bits").to_pylist()):
             self.bits[part] = np.frombuffer(bits, np.uint8)
@@ -160,12 +160,13 @@ def suffix_tree(docs: DataFrame, counts: DataFrame, outcomes: int) -> DataFrame:
     parts = [counts.selectExpr("value", "n AS words", "n AS uses", "0D AS weight")]
     level = counts.select("value", "n", ((F.col("n") + 1) / F.lit(float(outcomes))).alias("p"))
     for depth in range(1, DEPTH + 1):
-        pairs = stored(_followers(docs, depth, KeyFilter(level.where(F.col("n") >= MIN_COUNT))), "followers")
-        contexts = (pairs.groupBy("before").agg(F.sum("n").alias("total"), F.count_if(F.col("n") == 1).alias("once"))
-                    .where(F.col("total") >= MIN_COUNT)
-                    .select("before", "total", ((F.col("once") + SMOOTHING) / (F.col("total") + SMOOTHING)).alias("rest")))
-        rows = stored(pairs.where("n > 1").join(contexts, "before")
-                      .join(level.selectExpr("value AS last", "p AS shorter"), "last")
+        often = level.where(F.col("n") >= MIN_COUNT).selectExpr("value AS before", "n AS total")
+        pairs = stored(_followers(docs, depth, KeyFilter(often.select(F.col("before").alias("value")))).where("n > 1"), "followers")
+        # the occurrences that `pairs` lacks are those of words seen once
+        contexts = (pairs.groupBy("before").agg(F.sum("n").alias("kept")).join(often, "before").select(
+            "before", "total", ((F.col("total") - F.col("kept") + SMOOTHING) / (F.col("total") + SMOOTHING)).alias("rest")))
+        rows = stored(pairs.join(contexts, "before")
+                      .join(level.where("n > 1").selectExpr("value AS last", "p AS shorter"), "last")
                       .withColumn("p", F.col("n") / (F.col("total") + SMOOTHING) + F.col("rest") * F.col("shorter")), "chances")
         divergence = F.expr("sum(p * ln(p / shorter)) + max(rest) * ln(max(rest)) * (1 - sum(shorter))")
         retained = stored(rows.groupBy("before").agg(F.max("rest").alias("back"), F.max("total").alias("uses"),
