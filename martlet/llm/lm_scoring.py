@@ -14,6 +14,7 @@ runs are looked up in memory, all others in a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -152,6 +153,8 @@ def _followers(docs: DataFrame, depth: int, contexts: KeyFilter) -> DataFrame:
 def suffix_tree(docs: DataFrame, counts: DataFrame, outcomes: int) -> DataFrame:
     """(value, words, uses, weight): the counts of words, and what words and runs add to log10 probabilities.
 
+    A key may have several rows, with equal `uses`; what they hold adds up.
+
     After a context seen `total` times, a word seen n > 1 times has the chance
     (n + rest * shorter) / (total + SMOOTHING), where `shorter` is its chance after
     the longest retained shorter context and `rest` is SMOOTHING plus the number of
@@ -178,11 +181,7 @@ def suffix_tree(docs: DataFrame, counts: DataFrame, outcomes: int) -> DataFrame:
             F.expr("if(back IS NULL, 0D, log10(p / shorter / back))").alias("weight")), "runs")
         parts += [level.where("weight != 0").selectExpr("value", "0L AS words", "n AS uses", "weight"),
                   retained.selectExpr("before AS value", "0L AS words", "uses", "log10(back) AS weight")]
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.union(part)
-    return stored(merged.groupBy("value").agg(F.sum("words").alias("words"), F.max("uses").alias("uses"),
-                                              F.sum("weight").alias("weight")), "suffix-tree")
+    return reduce(DataFrame.union, parts)
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -201,7 +200,8 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     outcomes = total + kinds + 1
     tree = suffix_tree(training, counts, outcomes)
-    frequent = tree.where(F.col("uses") >= max(1, FREQUENT_SHARE * total)).orderBy("value").toArrow()
+    frequent = (tree.where(F.col("uses") >= max(1, FREQUENT_SHARE * total)).groupBy("value")
+                .agg(F.sum("words").alias("words"), F.sum("weight").alias("weight")).orderBy("value").toArrow())
     frequent = [np.asarray(frequent.column(c)) for c in ("value", "words", "weight")]
     known = spark.sparkContext.broadcast((*frequent, KeyFilter(tree)))
 
