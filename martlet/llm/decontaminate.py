@@ -3,8 +3,8 @@
 A document's windows are as long as the benchmark items. Windows and items are
 fingerprinted from their word shingles. Fingerprints are cut into one block more
 than bits may differ, so two within that distance agree in a block at least, and
-a join on blocks misses none of them. The shingles of each pair found are then
-compared exactly.
+a join on blocks misses none of them. A window is only joined with the items whose
+shingle put it there. The shingles of each pair found are then compared exactly.
 """
 
 from __future__ import annotations
@@ -57,19 +57,19 @@ def with_parts(df: DataFrame) -> DataFrame:
 
 
 def _windows(docs: DataFrame, items: DataFrame, length: int) -> DataFrame:
-    """(doc_id, words_wanted, first_word, hashes): item-sized windows placed where a shingle of an item occurs."""
-    places = stored(items.select("size", F.posexplode("hashes").alias("inside", "hash")).distinct(), "item-shingles")
+    """(doc_id, item, first_word, hashes): windows of an item's size, placed where one of its shingles occurs."""
+    places = stored(items.select("item", "size", F.posexplode("hashes").alias("inside", "hash")), "item-shingles")
     if places.count() <= BROADCAST_ROWS:
         places = F.broadcast(places)
     found = docs.select("doc_id", words("text").alias("words")).select("doc_id", shingles("words", length).alias("hashes"))
     # the outer forms of explode: for the others Spark adds a filter that computes the array again for each element
     starts = (found.select("doc_id", F.size("hashes").alias("n"), F.posexplode_outer("hashes").alias("at", "hash"))
               .join(places, "hash")
-              .select("doc_id", "size", F.greatest(F.lit(0), F.least(
+              .select("doc_id", "item", "size", F.greatest(F.lit(0), F.least(
                   F.col("at") - F.col("inside"), F.col("n") + (length - 1) - F.col("size"))).alias("first_word"))
-              .groupBy("doc_id").agg(F.collect_set(F.struct("size", "first_word")).alias("windows")))
+              .groupBy("doc_id").agg(F.collect_set(F.struct("item", "size", "first_word")).alias("windows")))
     return (found.join(starts, "doc_id").select("doc_id", "hashes", F.explode_outer("windows").alias("w"))
-            .select("doc_id", "w.size", "w.first_word",
+            .select("doc_id", "w.item", "w.first_word",
                     F.slice("hashes", F.col("w.first_word") + 1, F.col("w.size") - (length - 1)).alias("hashes")))
 
 
@@ -86,32 +86,32 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     """
     items = (benchmark.select("item_id", words("text").alias("words")).where("size(words) > 0")
              .withColumn("size", F.size("words")).withColumn("length", F.least("size", F.lit(SHINGLE))))
-    items = stored(items.select("item_id", "size", "length", "words"), "benchmark-items")
+    items = stored(items.select("item_id", "size", "length", "words", F.xxhash64("words").alias("item")), "benchmark-items")
     docs = docs.select("doc_id", "text")
     found = None
     # shingles have five words, and fewer for the shortest items: five kinds at most
     for length in [row[0] for row in items.select("length").distinct().collect()]:
-        own = with_parts(with_simhash(items.where(F.col("length") == length).select(
-            "item_id", "size", shingles("words", length).alias("hashes"))))
+        own = with_parts(with_simhash(items.where(F.col("length") == length).dropDuplicates(["item"]).select(
+            "item", "size", shingles("words", length).alias("hashes"))))
         pairs = _matches(with_parts(with_simhash(_windows(docs, own, length))), stored(own, "benchmark-prints"), min_similarity)
         found = pairs if found is None else found.union(pairs)
     if found is None:
-        found = docs.where("false").selectExpr("doc_id", "doc_id AS item_id", "0D AS similarity", "0 AS first_word")
-    return found.groupBy("doc_id", "item_id").agg(
+        found = docs.where("false").selectExpr("doc_id", "0L AS item", "0D AS similarity", "0 AS first_word")
+    return found.join(items.select("item", "item_id"), "item").groupBy("doc_id", "item_id").agg(
         F.max("similarity").alias("similarity"), F.max_by("first_word", F.struct("similarity", -F.col("first_word"))).alias("first_word"))
 
 
 def _matches(windows: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
-    """Windows and items of one size whose fingerprints are near and whose shingles are similar."""
+    """Windows whose fingerprint is near that of the item they were placed for, and whose shingles are similar."""
     blocks = F.expr(f"explode_outer(transform(sequence(0, {MAX_BITS}), k -> struct(k, {block('print', 'k')} AS bits)))")
-    left = windows.select("doc_id", "size", "first_word", "parts", "print", blocks.alias("block"))
-    right = items.select("item_id", "size", F.col("parts").alias("item_parts"), F.col("print").alias("item_print"), blocks.alias("block"))
+    left = windows.select("doc_id", "item", "first_word", "parts", "print", blocks.alias("block"))
+    right = items.select("item", F.col("parts").alias("item_parts"), F.col("print").alias("item_print"), blocks.alias("block"))
     # a pair that agrees in several blocks counts in the first
     first = f"array_min(filter(sequence(0, {MAX_BITS}), k -> {block('(print ^ item_print)', 'k')} = 0))"
-    near = left.join(right, ["size", "block"]).where(f"bit_count(print ^ item_print) <= {MAX_BITS} AND block.k = {first}")
+    near = left.join(right, ["item", "block"]).where(f"bit_count(print ^ item_print) <= {MAX_BITS} AND block.k = {first}")
     common = F.size(F.array_intersect("parts", "item_parts"))
-    return (near.select("doc_id", "item_id", "first_word", common.alias("common"), (F.size("parts") + F.size("item_parts")).alias("all"))
-            .selectExpr("doc_id", "item_id", "common / (all - common) AS similarity", "first_word")
+    return (near.select("doc_id", "item", "first_word", common.alias("common"), (F.size("parts") + F.size("item_parts")).alias("all"))
+            .selectExpr("doc_id", "item", "common / (all - common) AS similarity", "first_word")
             .where(F.col("similarity") >= min_similarity))
 
 
