@@ -62,6 +62,14 @@ class RangedTable:
         inside = F.col(RANGE).between(low // self.span, high // self.span) & F.col(self.key).between(low, high)
         return self._stored().filter(inside).select(*self.schema.fieldNames())
 
+    def _ranges(self, keys: DataFrame) -> list[int]:
+        found = keys.filter(F.col(self.key).isNotNull()).select(self.range_of(self.key)).distinct()
+        return [r[0] for r in found.collect()]
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The rows of all ranges that hold any of ``keys`` (a frame with the key column); others are not read."""
+        return self._stored().filter(F.col(RANGE).isin(self._ranges(keys))).select(*self.schema.fieldNames())
+
     def create(self, rows: DataFrame, key_range: tuple[int, int] | None = None) -> int:
         """Write ``rows`` as the whole table, and return how many they are. ``key_range`` is their
         lowest and highest key, if known."""
@@ -81,7 +89,7 @@ class RangedTable:
         self._finish_changes()
         if not self.exists():
             self.create(self.read())
-        touched = [r[0] for r in keys.select(self.range_of(self.key)).distinct().collect()]
+        touched = self._ranges(keys)
         if not touched:
             return
         current = self._stored().filter(F.col(RANGE).isin(touched)).select(*self.schema.fieldNames())

@@ -45,3 +45,12 @@ def test_emptied_ranges_and_stopped_changes(spark, tmp_path):
     # it is finished once only
     table.change(spark.createDataFrame([(1,)], "category_id long"), lambda rows: rows.withColumn("name", F.lit("newer")))
     assert [r.name for r in table.between(0, 9).collect()] == ["newer"]
+
+
+def test_rows_near_keys_come_from_their_ranges_only(spark, tmp_path):
+    table = RangedTable(spark, str(tmp_path / "log"), spark.range(1).schema, "id", span=10)
+    table.append(spark.range(0, 100))
+    near = table.near(spark.createDataFrame([(3,), (3,), (57,), (None,)], "id long"))
+    assert sorted(r.id for r in near.collect()) == [*range(0, 10), *range(50, 60)]
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [key_range" in plan
