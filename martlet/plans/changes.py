@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlet import schema as S
 from martlet.functions import expressions as X
@@ -21,6 +22,7 @@ from martlet.operators.integrity import IntegrityError
 from martlet.operators.sequence import sequence_in_groups
 from martlet.plans.lines import distinct_lines
 from martlet.session import new_work_dir
+from martlet.sources.ranged import RangedTable
 from martlet.sources.store import TableStore
 from martlet.sources.tables import ShopTables, shop_tables
 
@@ -268,11 +270,51 @@ def order_totals_for(lines: DataFrame) -> DataFrame:
             .agg(F.sum(X.line_revenue()).alias("total_amount")))
 
 
-def denormalize_order_total(spark: SparkSession, data: Data) -> DataFrame:
-    """Every order with the total of its lines stored on it (0.00 without priced lines)."""
+ORDER_TOTALS = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("total_amount", T.DecimalType(22, 2)),
+                             T.StructField("batch", T.LongType())])
+
+
+def apply_line_changes(totals: RangedTable, added: DataFrame, removed: DataFrame | None = None, batch: int = 0) -> None:
+    """Keep stored order totals in step with their lines by adding and subtracting what changed.
+
+    A changed line counts as removed and added. No other lines are read, and
+    only ranges with changed orders are rewritten. ``batch`` must rise from one
+    set of changes to the next; repeating the last one changes nothing.
+    """
+    signed = added.select("order_id", X.line_revenue().alias("change"))
+    if removed is not None:
+        signed = signed.union(removed.select("order_id", -X.line_revenue()))
+    changes = signed.filter("change IS NOT NULL").groupBy("order_id").agg(F.sum("change").alias("change"))
+    number = F.lit(batch).cast("long")
+    if not totals.exists():
+        totals.create(changes.select("order_id", F.col("change").cast("decimal(22,2)").alias("total_amount"),
+                                     number.alias("batch")))
+        return
+
+    def changed(current: DataFrame) -> DataFrame:
+        new = F.col("change").isNotNull() & (F.coalesce("batch", number - 1) < number)
+        amount = (F.coalesce("total_amount", F.lit(0)) + F.col("change")).cast("decimal(22,2)")
+        return current.join(changes, "order_id", "full").select(
+            "order_id", F.when(new, amount).otherwise(F.col("total_amount")).alias("total_amount"),
+            F.when(new, number).otherwise(F.col("batch")).alias("batch"))
+
+    totals.change(changes.select("order_id"), changed)
+
+
+def denormalize_order_total(spark: SparkSession, data: Data, target: str | None = None, added: DataFrame | None = None,
+                            removed: DataFrame | None = None, batch: int = 0) -> DataFrame:
+    """Every order with the total of its lines (0.00 without priced lines), from totals stored below ``target``.
+
+    The first run sums all lines. Later runs with the same ``target`` take the
+    lines ``added`` and ``removed`` since, with a rising ``batch``, and read no others.
+    """
     shop = shop_tables(spark, data)
-    totals = order_totals_for(distinct_lines(shop))
-    return (shop.orders.join(totals, "order_id", "left")
+    stored = RangedTable(spark, target or new_work_dir(spark, "order-totals"), ORDER_TOTALS, "order_id")
+    if not stored.exists():
+        apply_line_changes(stored, distinct_lines(shop), batch=batch)
+    elif added is not None or removed is not None:
+        apply_line_changes(stored, shop.items.limit(0) if added is None else added, removed, batch)
+    return (shop.orders.join(stored.read().drop("batch"), "order_id", "left")
             .withColumn("total_amount", F.coalesce("total_amount", F.lit(0)).cast("decimal(22,2)")))
 
 
