@@ -6,9 +6,10 @@ import os
 
 import pytest
 
+from martlet.plans import accounts as A
 from martlet.plans import changes as C
 from martlet.plans import integrity as I
-from martlet.plans import warehouse as H
+from martlet.plans import timelines as L
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -34,6 +35,9 @@ PAIRS = [
     (C.append_new_orders, C.APPEND_NEW_ORDERS_SQL),
     (C.refresh_dim_customer, C.REFRESH_DIM_CUSTOMER_SQL),
     (C.upsert_contact_details, C.UPSERT_CONTACT_DETAILS_SQL),
+    (A.merge_customer_accounts, A.MERGE_CUSTOMER_ACCOUNTS_SQL),
+    (L.price_change_effect, L.PRICE_CHANGE_EFFECT_SQL),
+    (L.order_status_durations, L.ORDER_STATUS_DURATIONS_SQL),
 ]
 
 
