@@ -16,8 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
-    # streaming state (e.g. every line id seen, for exact de-duplication)
-    # lives in RocksDB on local disk and in checkpoints, not on the JVM heap
+    # state that a stream's operators keep lives in RocksDB on local disk and
+    # in checkpoints, not on the JVM heap
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
