@@ -10,15 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from martlet.schema import SPECS
 
 
+#: Size of the files that a micro-batch takes. Each micro-batch has fixed costs, so many small files share one.
+BATCH_BYTES = 1 << 30
+
+
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A shop table's files as a stream, with the declared schema.
 
     ``folder/name.parquet`` may be one file or a folder that keeps receiving
     files; each new file is picked up once (progress lives in the checkpoint).
+    A micro-batch takes files of ``BATCH_BYTES`` together, or
+    ``files_per_trigger`` files.
     """
     reader = spark.readStream.schema(SPECS[name].schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     path = os.path.join(folder, f"{name}.parquet")
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

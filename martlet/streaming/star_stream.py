@@ -38,5 +38,5 @@ def stream_star_load(spark: SparkSession, data: "str | ShopTables", warehouse: s
     shop = shop_tables(spark, data)
     root = warehouse or new_work_dir(spark, "star-stream")
     wh = StarWarehouse(spark, root)
-    follow_order_lines(spark, shop, wh, f"{root}/_checkpoint", files_per_trigger=1)
+    follow_order_lines(spark, shop, wh, f"{root}/_checkpoint")
     return wh.table("fact_sales")
