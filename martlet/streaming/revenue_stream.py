@@ -50,7 +50,8 @@ def add_to_days(store: TableStore, counted: SeenIds, sales: DataFrame, batch: in
     counted.add(sales, "order_item_id")
 
 
-def stream_daily_revenue(spark: SparkSession, data: "str | ShopTables", target: str | None = None) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data: "str | ShopTables", target: str | None = None,
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Run the daily revenue stream over everything available; return the table."""
     shop = shop_tables(spark, data)
     root = target or new_work_dir(spark, "daily-revenue")
@@ -61,5 +62,5 @@ def stream_daily_revenue(spark: SparkSession, data: "str | ShopTables", target:
         add_to_days(store, counted, sales, epoch)
         sales.unpersist()
 
-    run_available(read_stream(spark, shop.folder, "order_items", 1), f"{root}/_checkpoint", batch)
+    run_available(read_stream(spark, shop.folder, "order_items", files_per_trigger), f"{root}/_checkpoint", batch)
     return store.read(DAILY, spark.createDataFrame([], DAILY_SCHEMA).schema).drop("batch")

@@ -61,7 +61,7 @@ def test_stream_daily_revenue_equals_sql(spark, folder, tmp_path):
     lines_dir = tmp_path / "lines"
     split_files(spark, shop.items, str(lines_dir / "order_items.parquet"), "order_item_id")
     data = ShopTables(spark, str(lines_dir), {"shop_orders": shop.orders})
-    got = revenue_stream.stream_daily_revenue(spark, data, target=str(tmp_path / "out"))
+    got = revenue_stream.stream_daily_revenue(spark, data, target=str(tmp_path / "out"), files_per_trigger=1)
     assert_same_rows(rows_of_spark(got), rows_of_duck(duck(folder), revenue_stream.DAILY_REVENUE_SQL))
 
 
