@@ -59,5 +59,5 @@ def stream_status_change_audit(spark: SparkSession, data: "str | ShopTables",
     shop = shop_tables(spark, data)
     root = target or new_work_dir(spark, "audit-stream")
     store = TableStore(spark, root)
-    follow_status_changes(spark, shop, store, f"{root}/_checkpoint", files_per_trigger=1)
+    follow_status_changes(spark, shop, store, f"{root}/_checkpoint")
     return audit_table(store)

@@ -48,7 +48,7 @@ def stream_cdc_orders(spark: SparkSession, data: "str | ShopTables", target: str
     shop = shop_tables(spark, data)
     root = target or new_work_dir(spark, "orders-stream")
     store = TableStore(spark, root)
-    follow_order_events(spark, shop.folder, store, f"{root}/_checkpoint", files_per_trigger=1)
+    follow_order_events(spark, shop.folder, store, f"{root}/_checkpoint")
     if not store.exists(LOG):
         return shop.orders
     compact(store)
