@@ -17,6 +17,7 @@ from martlet import schema as S
 from martlet.functions import expressions as X
 from martlet.operators import integrity as I
 from martlet.operators.changes import delete_where, update_where
+from martlet.operators.dedupe import spread_by
 from martlet.operators.profile import profile
 from martlet.plans.lines import distinct_lines
 from martlet.session import new_work_dir
@@ -102,7 +103,8 @@ def check_line_key_unique(spark: SparkSession, data: Data) -> DataFrame:
     pairs carried by more than one line id."""
     shop = shop_tables(spark, data)
     lines = distinct_lines(shop)
-    by_id = (lines.groupBy("order_item_id").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    by_id = (spread_by(lines.select("order_item_id"), "order_item_id").groupBy("order_item_id")
+             .agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
              .select(F.lit("order_item_id").alias("rule"), "order_item_id",
                      F.lit(None).cast("long").alias("order_id"), F.lit(None).cast("long").alias("product_id"),
                      "copies"))
@@ -319,7 +321,7 @@ def line_integrity_report(spark: SparkSession, data: Data, limit: int = 100) ->
     """Every integrity rule on the order lines counted in one pass, zero counts included."""
     shop = shop_tables(spark, data)
     # distinct rows with their number of copies: raw and distinct counts in one pass
-    lines = (shop.items.repartition("order_id").groupBy(*shop.items.columns)
+    lines = (spread_by(shop.items, "order_id").groupBy(*shop.items.columns)
              .agg(F.count(F.lit(1)).alias("_copies")))
     orders = shop.orders.select("order_id").distinct().withColumn("_o", F.lit(True))
     products = shop.products.select("product_id").distinct().withColumn("_p", F.lit(True))
