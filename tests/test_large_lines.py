@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from martlet.plans import integrity
+from martlet.plans import analytics, integrity
 from tests.shop_rows import shop
 
 
 @pytest.mark.parametrize("query", [
     integrity.check_line_key_unique,
+    analytics.distinct_buyers_by_category,
 ])
 def test_lines_keep_their_number_of_partitions(spark, query):
     plan = query(spark, shop(spark))._jdf.queryExecution().executedPlan().toString()
