@@ -15,6 +15,7 @@ from tests.shop_rows import shop
     analytics.order_status_summary,
     integrity.line_integrity_report,
     analytics.order_line_details,
+    analytics.daily_product_sales,
 ])
 def test_lines_keep_their_number_of_partitions(spark, query):
     plan = query(spark, shop(spark))._jdf.queryExecution().executedPlan().toString()
