@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from martlet.plans import warehouse as H
-from tests.shop_rows import shop
+from martlet.sources.ranged import RangedTable
+from tests.shop_rows import ITEMS, shop
 
 
 def test_facts_above_all_stored_ones_are_not_staged_for_comparison(spark, tmp_path):
@@ -13,3 +16,22 @@ def test_facts_above_all_stored_ones_are_not_staged_for_comparison(spark, tmp_pa
     assert sorted(r[0] for r in facts.select("order_item_id").collect()) == [1, 2, 3, 4, 5]
     assert facts.select("sale_key").distinct().count() == 5
     assert not [f for f in os.listdir(tmp_path / "_staging") if f.startswith("fact_sales-delta")]
+
+
+@pytest.mark.parametrize("query", [
+    H.star_incremental_load,
+])
+def test_facts_of_several_ranges_are_written_without_another_shuffle(spark, tmp_path, monkeypatch, query):
+    dealt_out, write, frame = [], RangedTable._write, type(spark.range(1))
+    hint = frame.hint
+
+    def noted_write(table, rows, path, *args, **options):
+        monkeypatch.setattr(frame, "hint", lambda df, *how: dealt_out.append(path) or hint(df, *how))
+        return write(table, rows, path, *args, **options)
+
+    monkeypatch.setattr(RangedTable, "_write", noted_write)
+    far_apart = [(i << 24, *rest) for i, *rest in ITEMS]
+    query(spark, shop(spark, order_items=far_apart), warehouse=str(tmp_path))
+    facts = H.StarWarehouse(spark, str(tmp_path)).table("fact_sales")
+    assert sorted(r[0] >> 24 for r in facts.select("order_item_id").collect()) == [1, 2, 3, 4, 5]
+    assert not [path for path in dealt_out if path.endswith("fact_sales")]
