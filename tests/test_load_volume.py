@@ -20,6 +20,7 @@ def test_facts_above_all_stored_ones_are_not_staged_for_comparison(spark, tmp_pa
 
 @pytest.mark.parametrize("query", [
     H.star_incremental_load,
+    H.etl_dim_category,
     H.star_full_load,
 ])
 def test_facts_of_several_ranges_are_written_without_another_shuffle(spark, tmp_path, monkeypatch, query):
