@@ -20,6 +20,7 @@ def test_facts_above_all_stored_ones_are_not_staged_for_comparison(spark, tmp_pa
 
 @pytest.mark.parametrize("query", [
     H.star_incremental_load,
+    H.star_load_watermark,
     H.etl_dim_category,
     H.star_full_load,
 ])
