@@ -38,3 +38,31 @@ def test_facts_of_several_ranges_are_written_without_another_shuffle(spark, tmp_
     facts = H.StarWarehouse(spark, str(tmp_path)).table("fact_sales")
     assert sorted(r[0] >> 24 for r in facts.select("order_item_id").collect()) == [1, 2, 3, 4, 5]
     assert not [path for path in dealt_out if path.endswith("fact_sales")]
+
+
+@pytest.fixture
+def plans_of_changes(spark, monkeypatch):
+    """The plans by which changes to the facts find the rows that stay, without automatic broadcasts."""
+    plans, change = [], RangedTable.change
+
+    def noted_change(table, keys, next_rows):
+        def noted(current):
+            rows = next_rows(current)
+            if table.key == "order_item_id":
+                plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return rows
+        change(table, keys, noted)
+
+    monkeypatch.setattr(RangedTable, "change", noted_change)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield plans
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_retraction_does_not_shuffle_the_facts_that_stay(spark, tmp_path, plans_of_changes):
+    wh = H.StarWarehouse(spark, str(tmp_path))
+    H.load_increment(shop(spark), wh, full=True)
+    assert H.retract_cancelled(wh, shop(spark).orders.filter("order_id <> 1")) == 2
+    assert sorted(r.order_item_id for r in wh.table("fact_sales").collect()) == [3, 4, 5]
+    assert len(plans_of_changes) == 1 and "hashpartitioning" not in plans_of_changes[0]
