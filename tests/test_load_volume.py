@@ -66,3 +66,9 @@ def test_retraction_does_not_shuffle_the_facts_that_stay(spark, tmp_path, plans_
     assert H.retract_cancelled(wh, shop(spark).orders.filter("order_id <> 1")) == 2
     assert sorted(r.order_item_id for r in wh.table("fact_sales").collect()) == [3, 4, 5]
     assert len(plans_of_changes) == 1 and "hashpartitioning" not in plans_of_changes[0]
+
+
+def test_restarted_runs_share_one_extract(spark, tmp_path):
+    facts = H.star_load_restart(spark, shop(spark), warehouse=str(tmp_path))
+    assert sorted(r[0] for r in facts.select("order_item_id").collect()) == [1, 2, 3, 4, 5]
+    assert not [f for f in os.listdir(tmp_path / "_staging") if f.startswith("extract")]
