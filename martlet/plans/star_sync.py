@@ -18,6 +18,7 @@ from martlet.functions import expressions as X
 from martlet.operators import cdc
 from martlet.operators.changes import assign_surrogate_keys, differs
 from martlet.operators.dedupe import distinct_rows
+from martlet.operators.seen import with_ids
 from martlet.plans.changes import CUSTOMER_ATTRS, apply_order_summary, order_event_summary
 from martlet.plans.warehouse import (StarWarehouse, fact_rows, highest_sale_key, load_increment, merge_dates,
                                      merge_dimension, write_mark)
@@ -145,7 +146,7 @@ def _replace_facts(wh: StarWarehouse, lines: DataFrame, facts: DataFrame) -> dic
     and those that stay at all keep their sale_key."""
     table = wh.ranged["fact_sales"]
     columns = [c for c in facts.columns if c != "order_item_id"]
-    held = table.read().join(lines.select("order_item_id").distinct(), "order_item_id", "left_semi")
+    held = with_ids(table.read(), "order_item_id", wh.stage_ids(lines, "order_item_id", "affected-ids"))
     both = held.alias("_t").join(facts.alias("_s"), "order_item_id", "full")
     here, there = F.col("_t.order_id").isNotNull(), F.col("_s.order_id").isNotNull()
     action = (F.when(~there, "delete").when(~here, "insert").when(differs(columns), "update").otherwise("same"))
@@ -159,7 +160,9 @@ def _replace_facts(wh: StarWarehouse, lines: DataFrame, facts: DataFrame) -> dic
                                       ["order_item_id"], start=highest_sale_key(wh),
                                       id_range=(int(stats["low"]), int(stats["top"])), gapless=False)
         new = wh.stage(delta.filter("_action = 'update'").unionByName(fresh).drop("_action"), "new-facts")
-        table.change(delta, lambda current: current.join(delta, "order_item_id", "left_anti").unionByName(new))
+        replaced = wh.stage_ids(delta, "order_item_id", "changed-ids")
+        table.change(delta, lambda current: (
+            with_ids(current, "order_item_id", replaced, present=False).unionByName(new)))
     return {kind: int(stats[kind]) for kind in kinds}
 
 

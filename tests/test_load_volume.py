@@ -7,8 +7,9 @@ import os
 import pytest
 
 from martlet.plans import warehouse as H
+from martlet.plans.star_sync import follow_changes
 from martlet.sources.ranged import RangedTable
-from tests.shop_rows import ITEMS, shop
+from tests.shop_rows import ITEMS, shop, ts
 
 
 def test_facts_above_all_stored_ones_are_not_staged_for_comparison(spark, tmp_path):
@@ -72,3 +73,18 @@ def test_restarted_runs_share_one_extract(spark, tmp_path):
     facts = H.star_load_restart(spark, shop(spark), warehouse=str(tmp_path))
     assert sorted(r[0] for r in facts.select("order_item_id").collect()) == [1, 2, 3, 4, 5]
     assert not [f for f in os.listdir(tmp_path / "_staging") if f.startswith("extract")]
+
+
+PRODUCT_CHANGES = ("change_id long, product_id long, op string, category_id long, sku string, name string, "
+                   "unit_price decimal(10,2), changed_at timestamp_ntz")
+
+
+def test_followed_changes_do_not_shuffle_the_facts_that_stay(spark, tmp_path, plans_of_changes):
+    wh = H.StarWarehouse(spark, str(tmp_path))
+    # a made-up cancellation of order 1, which has the lines 1 and 2
+    now = shop(spark, order_events=[(1, 1, "update", "cancelled", 1, ts("2024-05-01 00:00:00"))])
+    now = now.with_table("product_changes", spark.createDataFrame([], PRODUCT_CHANGES))
+    H.load_increment(now, wh, full=True)
+    assert follow_changes(now, wh)["delete"] == 2
+    assert sorted(r.order_item_id for r in wh.table("fact_sales").collect()) == [3, 4, 5]
+    assert len(plans_of_changes) == 1 and "hashpartitioning(order_item_id" not in plans_of_changes[0]
