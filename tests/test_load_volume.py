@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from martlet.plans import star_history
 from martlet.plans import warehouse as H
 from martlet.plans.star_sync import follow_changes
 from martlet.sources.ranged import RangedTable
@@ -88,3 +89,15 @@ def test_followed_changes_do_not_shuffle_the_facts_that_stay(spark, tmp_path, pl
     assert follow_changes(now, wh)["delete"] == 2
     assert sorted(r.order_item_id for r in wh.table("fact_sales").collect()) == [3, 4, 5]
     assert len(plans_of_changes) == 1 and "hashpartitioning(order_item_id" not in plans_of_changes[0]
+
+
+CUSTOMER_CHANGES = ("change_id long, customer_id long, op string, first_name string, last_name string, email string, "
+                    "country string, changed_at timestamp_ntz")
+
+
+def test_sales_as_sold_are_read_without_the_histories(spark, tmp_path):
+    tables = shop(spark).with_table("product_changes", spark.createDataFrame([], PRODUCT_CHANGES)).with_table(
+        "customer_changes", spark.createDataFrame([], CUSTOMER_CHANGES))
+    sales = star_history.star_type2_load(spark, tables, str(tmp_path))
+    assert sales.count() == 5
+    assert "history" not in sales._jdf.queryExecution().executedPlan().toString()
