@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from martlet.plans import star_history
+from martlet.plans import star_history, star_reports
 from martlet.plans import warehouse as H
 from martlet.plans.star_sync import follow_changes
 from martlet.sources.ranged import RangedTable
@@ -101,3 +101,14 @@ def test_sales_as_sold_are_read_without_the_histories(spark, tmp_path):
     sales = star_history.star_type2_load(spark, tables, str(tmp_path))
     assert sales.count() == 5
     assert "history" not in sales._jdf.queryExecution().executedPlan().toString()
+
+
+def test_digests_are_summed_up_over_all_months_of_a_block(spark, tmp_path, monkeypatch):
+    wh = H.StarWarehouse(spark, str(tmp_path))
+    H.load_increment(shop(spark), wh, full=True)
+    staged, stage = {}, wh.stage
+    monkeypatch.setattr(wh, "stage", lambda df, label: staged.setdefault(label, df) and stage(df, label))
+    months, differing = star_reports.sales_differences(wh, H.fact_rows(H.extract_lines(shop(spark))))
+    assert differing.count() == 0 and months.count() > 1
+    del staged["expected-facts"]
+    assert staged and not [df for df in staged.values() if "month" in df.columns]
