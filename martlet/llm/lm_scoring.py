@@ -14,6 +14,7 @@ runs are looked up in memory, all others in a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import reduce
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.spans import joined, small_batches, word_bounds, word_hashes
-from martlet.llm.tables import by_row, fold, read_table, stored, texts
+from martlet.llm.tables import brief_shuffles, briefly_stored, by_row, fold, read_table, stored, texts
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -35,7 +36,9 @@ DIVERGENCE = 0.05
 SMOOTHING = 1.0
 #: Words and runs with this share of all tokens, at most 1,048,576 of each length, are looked up in memory.
 FREQUENT_SHARE = 2.0**-20
-#: Bits of the filters that tell which keys can't be in a table. Fuller filters let more keys through to the join.
+#: Bits of the filters that tell which keys can't be in a table: so many for each key, up to so many in all.
+#: Fuller filters let more keys through to the join; each machine stores a copy.
+KEY_BITS = 32
 FILTER_BITS = 1 << 28
 END_WORD = np.uint64(1)
 
@@ -115,16 +118,19 @@ def runs(words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.
 
 
 class KeyFilter:
-    """A bitmap of fixed size that holds all `value`s of a table, and by chance some others."""
+    """A bitmap of bounded size that holds all `value`s of a table, and by chance some others."""
 
     PART = 1 << 15  # bits in a bitmap of Spark's
 
     def __init__(self, rows: DataFrame):
-        self.last = np.uint64(FILTER_BITS - 1)
-        bit = F.col("value").bitwiseAND(F.lit(FILTER_BITS - 1))
-        found = (rows.select(F.floor(bit / self.PART).alias("part"), (bit % self.PART).alias("bit"))
-                 .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow())
-        self.bits = np.zeros((FILTER_BITS // self.PART, self.PART // 8), np.uint8)
+        size = min(FILTER_BITS, max(self.PART, 1 << (KEY_BITS * rows.count()).bit_length()))
+        self.last = np.uint64(size - 1)
+        bit = F.col("value").bitwiseAND(F.lit(size - 1))
+        bitmaps = (rows.select(F.floor(bit / self.PART).alias("part"), (bit % self.PART).alias("bit"))
+                   .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+        with briefly_stored(bitmaps, "bitmaps") as stored_bitmaps:
+            found = stored_bitmaps.toArrow()
+        self.bits = np.zeros((size // self.PART, self.PART // 8), np.uint8)
         for part, bits in zip(found.column("part").to_pylist(), found.column("bits").to_pylist()):
             self.bits[part] = np.frombuffer(bits, np.uint8)
         self.bits = self.bits.ravel()
@@ -164,21 +170,24 @@ def suffix_tree(docs: DataFrame, counts: DataFrame, outcomes: int) -> DataFrame:
     level = counts.select("value", "n", ((F.col("n") + 1) / F.lit(float(outcomes))).alias("p"))
     for depth in range(1, DEPTH + 1):
         often = level.where(F.col("n") >= MIN_COUNT).selectExpr("value AS before", "n AS total")
-        pairs = stored(_followers(docs, depth, KeyFilter(often.select(F.col("before").alias("value")))).where("n > 1"), "followers")
-        # the occurrences that `pairs` lacks are those of words seen once
-        contexts = (pairs.groupBy("before").agg(F.sum("n").alias("kept")).join(often, "before").select(
-            "before", "total", ((F.col("total") - F.col("kept") + SMOOTHING) / (F.col("total") + SMOOTHING)).alias("rest")))
-        rows = stored(pairs.join(contexts, "before")
-                      .join(level.where("n > 1").selectExpr("value AS last", "p AS shorter"), "last")
-                      .withColumn("p", F.col("n") / (F.col("total") + SMOOTHING) + F.col("rest") * F.col("shorter")), "chances")
-        divergence = F.expr("sum(p * ln(p / shorter)) + max(rest) * ln(max(rest)) * (1 - sum(shorter))")
-        retained = stored(rows.groupBy("before").agg(F.max("rest").alias("back"), F.max("total").alias("uses"),
-                                                     divergence.alias("divergence"))
-                          .where(F.col("divergence") >= DIVERGENCE).drop("divergence"), "contexts")
-        level = stored(rows.join(retained.select("before", "back"), "before", "left").select(
-            run_key("before", "last", depth).alias("value"), "n",
-            F.expr("if(back IS NULL, shorter, p)").alias("p"),
-            F.expr("if(back IS NULL, 0D, log10(p / shorter / back))").alias("weight")), "runs")
+        followers = _followers(docs, depth, KeyFilter(often.select(F.col("before").alias("value")))).where("n > 1")
+        with ExitStack() as later:
+            with briefly_stored(followers, "followers") as pairs:
+                # the occurrences that `pairs` lacks are those of words seen once
+                contexts = (pairs.groupBy("before").agg(F.sum("n").alias("kept")).join(often, "before").select(
+                    "before", "total", ((F.col("total") - F.col("kept") + SMOOTHING) / (F.col("total") + SMOOTHING)).alias("rest")))
+                rows = later.enter_context(briefly_stored(
+                    pairs.join(contexts, "before")
+                    .join(level.where("n > 1").selectExpr("value AS last", "p AS shorter"), "last")
+                    .withColumn("p", F.col("n") / (F.col("total") + SMOOTHING) + F.col("rest") * F.col("shorter")), "chances"))
+            divergence = F.expr("sum(p * ln(p / shorter)) + max(rest) * ln(max(rest)) * (1 - sum(shorter))")
+            retained = stored(rows.groupBy("before").agg(F.max("rest").alias("back"), F.max("total").alias("uses"),
+                                                         divergence.alias("divergence"))
+                              .where(F.col("divergence") >= DIVERGENCE).drop("divergence"), "contexts")
+            level = stored(rows.join(retained.select("before", "back"), "before", "left").select(
+                run_key("before", "last", depth).alias("value"), "n",
+                F.expr("if(back IS NULL, shorter, p)").alias("p"),
+                F.expr("if(back IS NULL, 0D, log10(p / shorter / back))").alias("weight")), "runs")
         parts += [level.where("weight != 0").selectExpr("value", "0L AS words", "n AS uses", "weight"),
                   retained.selectExpr("before AS value", "0L AS words", "uses", "log10(back) AS weight")]
     return reduce(DataFrame.union, parts)
@@ -196,14 +205,15 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     columns are ignored.
     """
     spark = docs.sparkSession
-    counts = stored(_counted(training, lambda batch: tokens(batch)[0]), "word-counts")
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    outcomes = total + kinds + 1
-    tree = suffix_tree(training, counts, outcomes)
-    frequent = (tree.where(F.col("uses") >= max(1, FREQUENT_SHARE * total)).groupBy("value")
-                .agg(F.sum("words").alias("words"), F.sum("weight").alias("weight")).orderBy("value").toArrow())
-    frequent = [np.asarray(frequent.column(c)) for c in ("value", "words", "weight")]
-    known = spark.sparkContext.broadcast((*frequent, KeyFilter(tree)))
+    with brief_shuffles(spark):
+        counts = stored(_counted(training, lambda batch: tokens(batch)[0]), "word-counts")
+        total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        outcomes = total + kinds + 1
+        tree = suffix_tree(training, counts, outcomes)
+        frequent = (tree.where(F.col("uses") >= max(1, FREQUENT_SHARE * total)).groupBy("value")
+                    .agg(F.sum("words").alias("words"), F.sum("weight").alias("weight")).orderBy("value").toArrow())
+        frequent = [np.asarray(frequent.column(c)) for c in ("value", "words", "weight")]
+        known = spark.sparkContext.broadcast((*frequent, KeyFilter(tree)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, counted, weights, others = known.value

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,35 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def briefly_stored(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`stored` for the steps inside a `with` block; the files are removed after it."""
+    spark = df.sparkSession
+    folder = new_work_dir(spark, purpose)
+    df.write.parquet(folder)
+    try:
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the `with` block, each job's shuffle files are removed when its query ends.
+
+    Otherwise they stay until the driver's memory is cleaned up, and those of all
+    steps may fill the disks together.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """(doc_id, text as UTF-8 bytes); a null text becomes an empty one."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),

@@ -101,6 +101,22 @@ def test_contexts_grow_with_the_corpus(spark):
     assert sizes[1] > 1.9 * sizes[0]
 
 
+def test_finished_steps_leave_few_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name.split("/shuffle_")[1].split("_")[0] for name in files.mkString("\n").splitlines() if "/shuffle_" in name}
+
+    docs, before = documents(spark, ["some words and more words " * 20] * 9), shuffled()
+    scores = score_documents(docs, docs)
+    assert len(shuffled() - before) <= 3  # those of the frequent words and of the test for repeated ids
+    assert scores.count() == 9
+
+
+def test_filters_grow_with_their_keys(spark):
+    sizes = [lm_scoring.KeyFilter(spark.range(n).selectExpr("xxhash64(id) AS value")).bits.nbytes for n in (10, 5000)]
+    assert sizes == [1 << 12, 1 << 15]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["some words", None])
     assert score_documents(docs.limit(0), docs).collect() == []
