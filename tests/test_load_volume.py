@@ -9,6 +9,7 @@ import pytest
 from martlet.plans import star_history, star_reports
 from martlet.plans import warehouse as H
 from martlet.plans.star_sync import follow_changes
+from martlet.sources import ranged
 from martlet.sources.ranged import RangedTable
 from tests.shop_rows import ITEMS, shop, ts
 
@@ -42,6 +43,20 @@ def test_facts_of_several_ranges_are_written_without_another_shuffle(spark, tmp_
     assert not [path for path in dealt_out if path.endswith("fact_sales")]
 
 
+@pytest.mark.parametrize("query", [H.star_full_load])
+def test_a_task_sorts_the_facts_of_few_bytes_of_files(spark, tmp_path, monkeypatch, query):
+    tables, setting = shop(spark), "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(ranged, "SORTED_BYTES", 1 << 12)
+    monkeypatch.setattr(H.StarWarehouse, "stage_counted", lambda wh, df, *args, stage=H.StarWarehouse.stage_counted: stage(
+        wh, df.repartition(16, "order_item_id"), *args))
+    query(spark, tables, warehouse=str(tmp_path))
+    # the lines are staged in a file each, and each file goes to a task of its own
+    facts = H.StarWarehouse(spark, str(tmp_path)).table("fact_sales").count()
+    assert len(list((tmp_path / "fact_sales").glob("*/*.parquet"))) == facts > 3
+    assert spark.conf.get(setting) == before
+
+
 @pytest.fixture
 def plans_of_changes(spark, monkeypatch):
     """The plans by which changes to the facts find the rows that stay, without automatic broadcasts."""
