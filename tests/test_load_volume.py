@@ -11,6 +11,7 @@ from martlet.plans import warehouse as H
 from martlet.plans.star_sync import follow_changes
 from martlet.sources import ranged
 from martlet.sources.ranged import RangedTable
+from martlet.sources.store import TableStore
 from tests.shop_rows import ITEMS, shop, ts
 
 
@@ -43,7 +44,7 @@ def test_facts_of_several_ranges_are_written_without_another_shuffle(spark, tmp_
     assert not [path for path in dealt_out if path.endswith("fact_sales")]
 
 
-@pytest.mark.parametrize("query", [H.star_full_load])
+@pytest.mark.parametrize("query", [H.star_full_load, H.etl_dim_category])
 def test_a_task_sorts_the_facts_of_few_bytes_of_files(spark, tmp_path, monkeypatch, query):
     tables, setting = shop(spark), "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(setting)
@@ -57,6 +58,14 @@ def test_a_task_sorts_the_facts_of_few_bytes_of_files(spark, tmp_path, monkeypat
     assert spark.conf.get(setting) == before
 
 
+def test_categories_are_looked_up_once_for_each_product_sold(spark, tmp_path, monkeypatch):
+    plans, replace = {}, TableStore.replace
+    monkeypatch.setattr(TableStore, "replace", lambda store, name, df, *args: plans.setdefault(
+        name, df._jdf.queryExecution().optimizedPlan().toString()) and replace(store, name, df, *args))
+    H.etl_dim_category(spark, shop(spark), warehouse=str(tmp_path))
+    assert "Aggregate [product_key" in plans["dim_category"]
+
+
 @pytest.fixture
 def plans_of_changes(spark, monkeypatch):
     """The plans by which changes to the facts find the rows that stay, without automatic broadcasts."""
