@@ -44,7 +44,7 @@ def test_facts_of_several_ranges_are_written_without_another_shuffle(spark, tmp_
     assert not [path for path in dealt_out if path.endswith("fact_sales")]
 
 
-@pytest.mark.parametrize("query", [H.star_full_load, H.etl_dim_category])
+@pytest.mark.parametrize("query", [H.star_full_load, H.star_load_watermark, H.etl_dim_category])
 def test_a_task_sorts_the_facts_of_few_bytes_of_files(spark, tmp_path, monkeypatch, query):
     tables, setting = shop(spark), "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(setting)
